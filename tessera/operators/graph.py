@@ -127,6 +127,11 @@ def rank_contributions(links: DataFrame, n_pages: DataFrame) -> DataFrame:
     )
 
 
+def teleport(damping: float) -> float:
+    """The constant term ``1 - d``, rounded so that ``d = 0.85`` gives exactly 0.15."""
+    return round(1.0 - damping, 12)
+
+
 def rank_round(edges: DataFrame, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One round: ``(node, rank)`` for every sender and every target.
 
@@ -140,7 +145,7 @@ def rank_round(edges: DataFrame, ranks: DataFrame, damping: float = DAMPING) ->
         F.struct(F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("c")),
         F.struct(F.col("src").alias("node"), F.lit(0.0).alias("c")),
     )))
-    return messages.groupBy("node").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+    return messages.groupBy("node").agg((F.lit(teleport(damping)) + F.lit(damping) * F.sum("c")).alias("rank"))
 
 
 def starting_ranks(edges: DataFrame, n_pages: DataFrame) -> DataFrame:

@@ -192,3 +192,9 @@ def documents_index(docs: DataFrame) -> DataFrame:
 def documents_keyword_search(docs: DataFrame, query: str = DOCUMENTS_QUERY) -> DataFrame:
     """Keyword search over a table holding one document per row."""
     return text.keyword_search(documents_index(docs), query)
+
+
+def documents_keyword_search_job(spark: SparkSession, folder: str, query: str = DOCUMENTS_QUERY) -> DataFrame:
+    """Keyword search over the ``documents`` table, one document per row."""
+    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
+    return documents_keyword_search(docs, query)
