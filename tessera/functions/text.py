@@ -18,7 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word run with the blanks (space, tab, vertical tab, form feed) touching it.
-WORD_RUN_PATTERN = r"[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*"
+# The leading blanks may only start where a blank run starts, and every
+# quantifier is possessive, so the scan stays linear on long runs of blanks or
+# punctuation instead of retrying from each position inside them.
+WORD_RUN_PATTERN = (
+    r"(?:(?<![ \t\x0B\f])[ \t\x0B\f]++)?([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*+)[ \t\x0B\f]*+"
+)
 # Pieces are cut at these characters.
 LINE_BREAK_PATTERN = r"[\r\n]"
 
@@ -30,7 +35,13 @@ def _col(c: Column | str) -> Column:
 def raw_tokens(line: Column | str) -> Column:
     """Array of the tokens of one line, before lower-casing."""
     marked = F.regexp_replace(_col(line), WORD_RUN_PATTERN, "\n$1\n")
-    return F.filter(F.split(marked, LINE_BREAK_PATTERN, -1), lambda piece: piece != F.lit(""))
+    return F.array_remove(F.split(marked, LINE_BREAK_PATTERN, -1), "")
+
+
+def term_of(token: Column | str) -> Column:
+    """A token lower-cased with the full Unicode mapping; applied per token, as the
+    final-sigma rule depends on what surrounds a letter."""
+    return F.lower(_col(token))
 
 
 def line_terms(line: Column | str) -> Column:

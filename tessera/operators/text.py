@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import line_terms, query_words
+from tessera.functions.text import query_words, raw_tokens, term_of
 
 # Scores are compared at this many decimals when ordering, so that sums of the
 # same weights taken in another order do not swap tied documents.
@@ -33,13 +33,14 @@ ORDER_DECIMALS = 9
 def tokenize(docs: DataFrame) -> DataFrame:
     """One row per token: ``(doc_id, line_pos, token_no, term)``; token_no counts within the line."""
     return docs.select(
-        "doc_id", "line_pos", F.posexplode(line_terms("line")).alias("token_no", "term")
-    )
+        "doc_id", "line_pos", F.posexplode(raw_tokens("line")).alias("token_no", "token")
+    ).select("doc_id", "line_pos", "token_no", term_of("token").alias("term"))
 
 
 def terms(docs: DataFrame) -> DataFrame:
     """``(doc_id, term)`` for every token, without positions, for the counting operators."""
-    return docs.select("doc_id", F.explode(line_terms("line")).alias("term"))
+    return docs.select("doc_id", F.explode(raw_tokens("line")).alias("token")).select(
+        "doc_id", term_of("token").alias("term"))
 
 
 def doc_word_count(docs: DataFrame) -> DataFrame:

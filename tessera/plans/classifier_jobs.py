@@ -17,13 +17,13 @@ from tessera.operators import bayes, features
 from tessera.plans.common import store_table
 from tessera.session import output_path
 from tessera.sources import case_csv
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread_small_input
 
 SAMPLE_SIZE = 40000
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "case_lines")
+    return spread_small_input(read_table(spark, folder, "case_lines"), "source_file", "line_no")
 
 
 def load_records(spark: SparkSession, folder: str) -> DataFrame:

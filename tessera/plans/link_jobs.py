@@ -9,11 +9,11 @@ from tessera.operators import graph, sketches
 from tessera.plans.common import log, store_table
 from tessera.session import output_path
 from tessera.sources import wiki
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread_small_input
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "wiki_lines")
+    return spread_small_input(read_table(spark, folder, "wiki_lines"), "dump_file", "line_pos")
 
 
 def load_pages(spark: SparkSession, folder: str) -> DataFrame:

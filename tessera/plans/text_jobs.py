@@ -15,7 +15,7 @@ from tessera.plans.common import log, store_table
 from tessera.session import output_path
 from tessera.sources import term_text
 from tessera.sources.corpus import corpus_from_documents, read_corpus
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread_small_input
 
 # The query the single-query search jobs answer when none is given: a repeated
 # word, a punctuation term and a capitalised word that matches nothing.
@@ -196,5 +196,6 @@ def documents_keyword_search(docs: DataFrame, query: str = DOCUMENTS_QUERY) -> D
 
 def documents_keyword_search_job(spark: SparkSession, folder: str, query: str = DOCUMENTS_QUERY) -> DataFrame:
     """Keyword search over the ``documents`` table, one document per row."""
-    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
+    docs = spread_small_input(
+        spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text"), "doc_id")
     return documents_keyword_search(docs, query)

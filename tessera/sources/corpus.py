@@ -26,9 +26,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Repeats share ``file_path`` and ``line_pos`` and are identical in every
     column, so a distinct over the three columns keeps one of each; it runs as a
-    hash aggregation with a map-side combine.
+    hash aggregation within the partitions of one exchange on the line key.
     """
-    return lines.select("file_path", "line_pos", "line").distinct()
+    spark = lines.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # The hash exchange on the line key serves the distinct and keeps the
+    # tokenising that follows spread over many tasks.
+    return lines.select("file_path", "line_pos", "line").repartition(partitions, "file_path", "line_pos").distinct()
 
 
 def corpus_paths(files: DataFrame, lines: DataFrame) -> DataFrame:
