@@ -3,11 +3,13 @@
 Iterative and streaming jobs need a folder that every executor can reach: rank
 rounds are written there so that a stopped run resumes, and streaming queries keep
 their offsets and state there.  The folder is the one the cluster names in
-``spark.checkpoint.dir``; jobs never invent a machine-local one.
+``spark.checkpoint.dir``.  Only a local-mode session, where one machine runs every
+task, gets a fresh temporary folder when none is named.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"

@@ -42,8 +42,3 @@ def data_dir() -> str:
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
-
-def rows(df, *cols):
-    """Collected rows as sorted tuples of the given columns (all when none given)."""
-    names = list(cols) or df.columns
-    return sorted(tuple(r[c] for c in names) for r in df.collect())

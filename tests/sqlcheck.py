@@ -1,4 +1,4 @@
-"""Compare a DataFrame with DuckDB SQL over the same Parquet tables."""
+"""Helpers for tests: collected rows, and a DataFrame compared with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -41,6 +41,12 @@ def duckdb_rows(folder: str, sql: str):
     return rel.columns, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def rows(df, *cols):
+    """Collected rows as sorted tuples of the given columns (all when none given)."""
+    names = list(cols) or df.columns
+    return sorted(tuple(r[c] for c in names) for r in df.collect())
+
+
 def assert_matches_sql(df, folder: str, sql: str, rel: float = 1e-9) -> None:
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     cols, exp = duckdb_rows(folder, sql)

@@ -4,8 +4,7 @@ import hashlib
 import math
 
 import pytest
-from conftest import rows
-from sqlcheck import assert_matches_sql
+from sqlcheck import assert_matches_sql, rows
 
 from tessera.functions.hashing import hash_u
 from tessera.operators import bayes, features

@@ -1,8 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows
-from sqlcheck import assert_matches_sql
+from sqlcheck import assert_matches_sql, rows
 
 from tessera.operators import graph
 from tessera.plans import graph_sql, link_jobs

@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import rows
+from sqlcheck import rows
 
 from tessera.operators import graph, text
 from tessera.plans import classifier_jobs, link_jobs, regression_jobs, text_jobs

@@ -3,8 +3,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import rows
-from sqlcheck import assert_matches_sql
+from sqlcheck import assert_matches_sql, rows
 
 from tessera.operators import sketches, text
 from tessera.plans import text_jobs, text_sql

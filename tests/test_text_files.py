@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import rows
+from sqlcheck import rows
 
 from tessera.operators import text
 from tessera.sources.corpus import read_corpus
