@@ -65,8 +65,13 @@ def corpus_size(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """``(term, df)``: documents holding each term."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``(term, df)``: documents holding each term.
+
+    Counting the ``tf`` column (never null) rather than rows keeps the pair
+    count under it intact, so this branch and the weights it is joined back to
+    share one term-document shuffle and the corpus is tokenised once.
+    """
+    return tf.groupBy("term").agg(F.count("tf").alias("df"))
 
 
 def idf(tf: DataFrame, n_docs: DataFrame, integer_division: bool = True) -> DataFrame:

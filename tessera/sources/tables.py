@@ -7,6 +7,7 @@ footer says and lets the Parquet scan prune columns and push filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORPUS_FILES = T.StructType([
@@ -80,4 +81,7 @@ def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    # Partition on a hash of the keys rather than the keys themselves: the spread
+    # then satisfies no later grouping, so the aggregation after parsing keeps its
+    # own exchange, which every branch of the plan reuses instead of parsing again.
+    return df.repartition(cores, F.xxhash64(*keys))

@@ -70,3 +70,14 @@ def test_rank_round_shuffles_only_ranks(spark, data_dir, scratch):
         assert tree.count("Exchange") == 2, tree
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_index_build_tokenises_once(spark, data_dir):
+    # After a run, the adaptive plan shows the term-document shuffle reused by the
+    # document-frequency branch, and a single tokenising step.
+    df = text.keyword_search(text_jobs.build_index(spark, f"{data_dir}/sf0.001"), "tha ond")
+    df.collect()
+    p = plan(df)
+    final = p.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final.count("Generate (") == 1, final
+    assert "ReusedExchange" in final
