@@ -87,8 +87,11 @@ def compare_classifiers(records: DataFrame) -> DataFrame:
 def _stored_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Parse once: accepted records stored at ``out/records``, rejects at ``out/quarantine``."""
     classified = case_csv.classify_case_lines(load_lines(spark, folder))
-    case_csv.case_rejects(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return store_table(case_csv.case_records(classified), f"{out}/records")
+    # The raw line is kept only for rejected lines, the quarantine's content.
+    stored = store_table(
+        classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{out}/classified")
+    case_csv.case_rejects(stored).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return case_csv.case_records(stored)
 
 
 def _run(spark: SparkSession, folder: str) -> ClassifierRun:

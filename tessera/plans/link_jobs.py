@@ -44,13 +44,23 @@ def extract_links_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_links(spark, folder)
 
 
+def stored_pages(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Parse the dump once into ``out/lines``; write the quarantine from it and return the pages.
+
+    The raw line is kept only for malformed lines, the quarantine's content.
+    """
+    classified = wiki.classified_lines(load_lines(spark, folder))
+    stored = store_table(
+        classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{out}/lines")
+    stored.where(F.col("reason").isNotNull()).select("dump_file", "line_pos", "line", "reason") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    return stored.where(F.col("reason").isNull()).select("dump_file", "line_pos", "title", "body")
+
+
 def wiki_link_index_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """In-link index, stored and written as ``dst<TAB>src#####src...`` lines."""
     out = out_dir or output_path(spark, "link-index")
-    lines = load_lines(spark, folder)
-    rejected = wiki.malformed_lines(lines)
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    index = store_table(graph.inlink_index(graph.extract_links(wiki.parse_pages(lines))), f"{out}/table")
+    index = store_table(graph.inlink_index(graph.extract_links(stored_pages(spark, folder, out))), f"{out}/table")
     index.select(F.concat("dst", F.lit("\t"), F.array_join("sources", "#####")).alias("line")) \
         .write.mode("overwrite").text(f"{out}/text")
     return index
@@ -90,10 +100,12 @@ def pagerank_step_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pagerank(spark: SparkSession, pages: DataFrame, out: str, iterations: int = graph.ITERATIONS) -> DataFrame:
-    """Parse once, rank with resumable rounds under ``out/rounds``, write the ranked list."""
-    stored = store_table(pages, f"{out}/pages")
-    links = graph.extract_links(stored)
-    ranks = graph.pagerank(links, graph.page_count(stored), f"{out}/rounds", iterations)
+    """Rank with resumable rounds under ``out/rounds`` and write the ranked list.
+
+    ``pages`` should be a stored table, as it is read for the links and for N.
+    """
+    links = graph.extract_links(pages)
+    ranks = graph.pagerank(links, graph.page_count(pages), f"{out}/rounds", iterations)
     graph.ranked_lines(ranks).write.mode("overwrite").text(f"{out}/ranked")
     return ranks
 
@@ -105,9 +117,7 @@ def pagerank_job(spark: SparkSession, folder: str, out_dir: str | None = None,
     A rerun with the same ``out_dir`` resumes after the last finished round.
     """
     out = out_dir or output_path(spark, "pagerank")
-    lines = load_lines(spark, folder)
-    wiki.malformed_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ranks = run_pagerank(spark, wiki.parse_pages(lines), out, iterations)
+    ranks = run_pagerank(spark, stored_pages(spark, folder, out), out, iterations)
     log.info("pagerank: ranks in %s/rounds, listing in %s/ranked", out, out)
     return ranks
 
