@@ -25,7 +25,7 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +37,17 @@ ITERATIONS = 10
 RANK_ORDER_DECIMALS = 12
 
 
+def body_links(body: Column) -> Column:
+    """Array of the kept links of a page body, in order."""
+    matches = F.regexp_extract_all(body, F.lit(LINK_PATTERN), F.lit(0))
+    cleaned = F.transform(matches, lambda m: F.replace(F.replace(m, F.lit("[["), F.lit("")), F.lit("]]"), F.lit("")))
+    return F.array_remove(cleaned, "")
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """``(dump_file, line_pos, pos, src, dst)``: one row per kept link, pos counting within the line."""
-    matches = F.regexp_extract_all(F.col("body"), F.lit(LINK_PATTERN), F.lit(0))
-    cleaned = F.transform(matches, lambda m: F.replace(F.replace(m, F.lit("[["), F.lit("")), F.lit("]]"), F.lit("")))
-    kept = F.filter(cleaned, lambda link: link != F.lit(""))
     return pages.select(
-        "dump_file", "line_pos", F.col("title").alias("src"), F.posexplode(kept).alias("pos", "dst")
+        "dump_file", "line_pos", F.col("title").alias("src"), F.posexplode(body_links(F.col("body"))).alias("pos", "dst")
     ).select("dump_file", "line_pos", "pos", "src", "dst")
 
 
@@ -60,25 +64,34 @@ def distinct_titles(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("title").alias("node")).distinct()
 
 
-def inlink_counts(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """``(dst, n_links, n_sources, is_page)`` without building lists."""
-    counts = links.groupBy("dst").agg(
-        F.count(F.lit(1)).alias("n_links"), F.count_distinct("src").alias("n_sources")
-    )
-    titles = distinct_titles(pages).select(F.col("node").alias("dst"), F.lit(True).alias("is_page"))
-    return counts.join(titles, "dst", "left").select(
-        "dst", "n_links", "n_sources", F.coalesce("is_page", F.lit(False)).alias("is_page")
+def inlink_counts(pages: DataFrame) -> DataFrame:
+    """``(dst, n_links, n_sources, is_page)`` without building lists.
+
+    One pass over the pages: each page emits a row for its own title and one per
+    link, so links and titles meet in the same aggregation instead of a join.
+    The first aggregation, on (name, source), combines map-side, so a hub target
+    reaches the second one as one row per distinct linking title.
+    """
+    title_row = F.array(F.struct(F.col("title").alias("dst"), F.lit(None).cast("string").alias("src")))
+    link_rows = F.transform(body_links(F.col("body")), lambda d: F.struct(d.alias("dst"), F.col("title").alias("src")))
+    rows = pages.select(F.inline(F.concat(title_row, link_rows)))
+    per_source = rows.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
+    is_link = F.col("src").isNotNull()
+    return (
+        per_source.groupBy("dst")
+        .agg(
+            F.sum(F.when(is_link, F.col("n"))).alias("n_links"),
+            F.count_if(is_link).alias("n_sources"),
+            F.max(~is_link).alias("is_page"),
+        )
+        .where(F.col("n_links").isNotNull())
+        .select("dst", F.col("n_links").cast(T.LongType()), F.col("n_sources").cast(T.LongType()), "is_page")
     )
 
 
-def missing_link_targets(links: DataFrame, pages: DataFrame) -> DataFrame:
+def missing_link_targets(pages: DataFrame) -> DataFrame:
     """``(dst, n_links, n_sources)`` for targets that equal no title."""
-    titles = distinct_titles(pages).select(F.col("node").alias("dst"))
-    return (
-        links.join(titles, "dst", "left_anti")
-        .groupBy("dst")
-        .agg(F.count(F.lit(1)).alias("n_links"), F.count_distinct("src").alias("n_sources"))
-    )
+    return inlink_counts(pages).where(~F.col("is_page")).select("dst", "n_links", "n_sources")
 
 
 def page_count(pages: DataFrame) -> DataFrame:

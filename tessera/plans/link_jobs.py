@@ -68,12 +68,12 @@ def wiki_link_index_job(spark: SparkSession, folder: str, out_dir: str | None =
 
 def inlink_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Links, distinct sources and page flag per target."""
-    return graph.inlink_counts(load_links(spark, folder), load_pages(spark, folder))
+    return graph.inlink_counts(load_pages(spark, folder))
 
 
 def missing_link_targets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Targets without a page of their own."""
-    return graph.missing_link_targets(load_links(spark, folder), load_pages(spark, folder))
+    return graph.missing_link_targets(load_pages(spark, folder))
 
 
 def page_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,9 +91,10 @@ def test_inlink_index_and_counts(spark):
     links = graph.extract_links(pages)
     index = {r.dst: r.sources for r in graph.inlink_index(links).collect()}
     assert index["B"] == ["A", "A", "B"]
-    counts = {r.dst: (r.n_links, r.n_sources, r.is_page) for r in graph.inlink_counts(links, pages).collect()}
+    counts = {r.dst: (r.n_links, r.n_sources, r.is_page) for r in graph.inlink_counts(pages).collect()}
     assert counts["B"] == (3, 2, True) and counts["F"] == (1, 1, False)
-    missing = rows(graph.missing_link_targets(links, pages))
+    assert "D" not in counts and "E" not in counts
+    missing = rows(graph.missing_link_targets(pages))
     assert missing == [("F", 1, 1), ("Red|x", 1, 1)]
     init = {r.node: (r.out_degree, r.out_links) for r in graph.init_ranks(pages, links, graph.page_count(pages)).collect()}
     assert init["A"] == (3, ["B", "B", "Red|x"]) and init["D"] == (0, [])
