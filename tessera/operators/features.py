@@ -104,21 +104,25 @@ def one_hot(records: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def train_test_split(records: DataFrame, seed: str = SPLIT_SEED, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Records with ``is_train = hash_u(seed, case_number) < train_share``; same case number, same side."""
-    return records.withColumn("is_train", hash_u(seed, F.col("case_number")) < F.lit(train_share))
-
-
-def case_sample(records: DataFrame, n: int = 40000, seed: str = SAMPLE_SEED) -> DataFrame:
-    """The ``n`` records with the smallest ``hash_u(seed, case_number)``, ties by source_file, line_no.
-
-    The draws are uniform, so a cut a few standard deviations above ``n / total``
-    keeps slightly more than ``n`` rows; only those reach the final ordered limit,
-    and no task ever holds more than that.  If the cut keeps fewer than ``n`` (it
-    essentially never does) the ordered limit runs over all records.  Either way
-    the result is exact.
+def train_test_split(records: DataFrame, seed: str = SPLIT_SEED, train_share: float = TRAIN_SHARE,
+                     key: str = "case_number") -> DataFrame:
+    """Records with ``is_train = hash_u(seed, key) < train_share``; rows sharing a key land on one side."""
+    return records.withColumn("is_train", hash_u(seed, F.col(key)) < F.lit(train_share))
+
+
+def case_sample(records: DataFrame, n: int = 40000, seed: str = SAMPLE_SEED, key: str = "case_number",
+                order: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """The ``n`` rows with the smallest ``hash_u(seed, key)``, ties by the ``order`` columns.
+
+    Draws of distinct keys are uniform, so a cut a few standard deviations above
+    ``n / total`` usually keeps slightly more than ``n`` rows, and only those reach
+    the ordered limit, which keeps at most ``n`` rows per task before its final
+    merge.  Rows sharing a key share a draw, so a key repeated on many rows can
+    push more rows under the cut; the limit still bounds what each task keeps.
+    If the cut keeps fewer than ``n`` rows the ordered limit runs over all of
+    them.  Either way the result is exact.
     """
-    drawn = records.withColumn("_u", hash_u(seed, F.col("case_number")))
+    drawn = records.withColumn("_u", hash_u(seed, F.col(key)))
     total = drawn.count()
     if total <= n:
         return drawn.drop("_u")
@@ -126,4 +130,4 @@ def case_sample(records: DataFrame, n: int = 40000, seed: str = SAMPLE_SEED) ->
     cut = min(1.0, share + 8.0 * math.sqrt(share * (1.0 - share) / total) + 16.0 / total)
     candidates = drawn.where(F.col("_u") < F.lit(cut))
     pool = candidates if candidates.count() >= n else drawn
-    return pool.orderBy("_u", "source_file", "line_no").limit(n).drop("_u")
+    return pool.orderBy("_u", *order).limit(n).drop("_u")
