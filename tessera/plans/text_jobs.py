@@ -79,9 +79,11 @@ def store_index(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Build the index, store it as a table sorted by term and return the stored copy.
 
     Sorting by term clusters each term's rows into few row groups, so a search
-    that filters on its words reads little of the stored index.
+    that filters on its words reads little of the stored index.  The range bounds
+    are drawn on (term, doc_id), so a term held by most documents is split over
+    several tasks instead of landing in one.
     """
-    index = build_index(spark, folder).repartitionByRange("term").sortWithinPartitions("term", "doc_id")
+    index = build_index(spark, folder).repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
     return store_table(index, f"{out_dir}/index")
 
 
