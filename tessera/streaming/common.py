@@ -66,19 +66,34 @@ class BatchStore:
             return
         df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    def read(self) -> DataFrame:
-        paths = self._committed("batch=*/attempt=*")
+    @staticmethod
+    def _batch_of(path: str) -> int:
+        return int(path.split("batch=")[1].split("/")[0])
+
+    def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def latest(self) -> DataFrame:
-        """Rows of the committed attempt of the highest batch id only."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """Rows of every committed batch, or only of batches numbered below ``before``."""
+        paths = self._committed("batch=*/attempt=*")
+        if before is not None:
+            paths = [p for p in paths if self._batch_of(p) < before]
+        return self._load(paths)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Rows of one committed batch."""
+        return self._load(self._committed(f"batch={batch_id}/attempt=*"))
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """Rows of the committed batch with the highest id (below ``before`` when given)."""
         paths = self._committed("batch=*/attempt=*")
+        if before is not None:
+            paths = [p for p in paths if self._batch_of(p) < before]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        top = max(paths, key=lambda s: int(s.split("batch=")[1].split("/")[0]))
-        return self.spark.read.schema(self.schema).parquet(top)
+            return self._load([])
+        return self._load([max(paths, key=self._batch_of)])
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
