@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.storage import committed_attempt, new_attempt
+
 LINK_PATTERN = r"\[\[.*?\]\]"
 DAMPING = 0.85
 ITERATIONS = 10
@@ -175,14 +177,8 @@ def pagerank_step(links: DataFrame, n_pages: DataFrame, damping: float = DAMPING
     return rank_round(edges, starting_ranks(edges, n_pages), damping)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write_text(spark: SparkSession, path: str, content: str) -> None:
-    spark.createDataFrame([(content,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(content,)], "value string").coalesce(1).write.text(path)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -190,25 +186,35 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _bucketed_edges(links: DataFrame, state_dir: str, buckets: int) -> DataFrame:
-    """The weighted edges as a table bucketed by ``src`` at ``state_dir/edges``.
+    """The weighted edges as a table bucketed by ``src``, stored under ``state_dir/edges``.
 
     Reading a bucketed table yields a known hash partitioning on ``src``, so the
-    join of every round shuffles only the rank vector.  A stored copy from an
+    join of every round shuffles only the rank vector.  A committed copy from an
     earlier run of the same state folder is registered again instead of rebuilt.
     """
     spark = links.sparkSession
-    path = f"{state_dir}/edges"
-    name = "tessera_edges_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-    if _fs_exists(spark, f"{path}/_SUCCESS"):
-        location = path.replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} (src STRING, dst STRING, n_links BIGINT, weight DOUBLE) "
-            f"USING parquet CLUSTERED BY (src) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        (weighted_edges(links, buckets).write.mode("overwrite").bucketBy(buckets, "src")
-         .option("path", path).saveAsTable(name))
+    if committed_attempt(spark, f"{state_dir}/edges") is None:
+        path = new_attempt(f"{state_dir}/edges")
+        (weighted_edges(links, buckets).write.bucketBy(buckets, "src")
+         .option("path", path).saveAsTable(_edges_table_name(path)))
+    return stored_edges(spark, state_dir, buckets)
+
+
+def _edges_table_name(path: str) -> str:
+    return "tessera_edges_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
+def stored_edges(spark: SparkSession, state_dir: str, buckets: int) -> DataFrame:
+    """The committed bucketed edge table of a state folder, registered in the session catalog."""
+    path = committed_attempt(spark, f"{state_dir}/edges")
+    if path is None:
+        raise ValueError(f"state folder {state_dir} holds no committed edge table")
+    name = _edges_table_name(path)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (src STRING, dst STRING, n_links BIGINT, weight DOUBLE) "
+        f"USING parquet CLUSTERED BY (src) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
     return spark.table(name)
 
 
@@ -216,33 +222,35 @@ def pagerank(links: DataFrame, n_pages: DataFrame, state_dir: str, iterations: i
              damping: float = DAMPING, buckets: int | None = None) -> DataFrame:
     """``(node, rank)`` after ``iterations`` rounds, resuming from rounds already in ``state_dir``.
 
-    Round ``k`` is stored at ``state_dir/round_k`` with Spark's success marker; a
+    Round ``k`` is stored as a committed attempt under ``state_dir/round_k``; a
     rerun with the same folder starts after the last finished round and reads the
-    stored edges, so the dump is not parsed again.  The folder also records the
-    settings, and a rerun with other settings is refused rather than mixing runs.
+    stored edges, so the dump is not parsed again.  A round left half-written by
+    a stopped run is ignored, not removed.  The folder also records the settings,
+    and a rerun with other settings is refused rather than mixing runs.
     """
     spark = links.sparkSession
-    meta = f"{state_dir}/settings"
-    if _fs_exists(spark, f"{meta}/_SUCCESS"):
+    meta = committed_attempt(spark, f"{state_dir}/settings")
+    if meta is not None:
         settings = json.loads(_read_text(spark, meta))
         if settings["damping"] != damping or (buckets and settings["buckets"] != buckets):
             raise ValueError(f"state folder {state_dir} holds a run with other settings")
     else:
         settings = {"damping": damping,
                     "buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))}
-        _write_text(spark, meta, json.dumps(settings))
+        _write_text(spark, new_attempt(f"{state_dir}/settings"), json.dumps(settings))
 
     edges = _bucketed_edges(links, state_dir, settings["buckets"])
-    done = 0
+    done, ranks = 0, None
     for k in range(iterations, 0, -1):
-        if _fs_exists(spark, f"{state_dir}/round_{k}/_SUCCESS"):
-            done = k
+        found = committed_attempt(spark, f"{state_dir}/round_{k}")
+        if found is not None:
+            done, ranks = k, spark.read.parquet(found)
             break
-    ranks = (spark.read.parquet(f"{state_dir}/round_{done}") if done
-             else starting_ranks(edges, n_pages))
+    if ranks is None:
+        ranks = starting_ranks(edges, n_pages)
     for k in range(done + 1, iterations + 1):
-        path = f"{state_dir}/round_{k}"
-        rank_round(edges, ranks, damping).write.mode("overwrite").parquet(path)
+        path = new_attempt(f"{state_dir}/round_{k}")
+        rank_round(edges, ranks, damping).write.parquet(path)
         ranks = spark.read.parquet(path)
     return ranks
 

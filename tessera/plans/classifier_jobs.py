@@ -90,7 +90,7 @@ def _stored_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
     # The raw line is kept only for rejected lines, the quarantine's content.
     stored = store_table(
         classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{out}/classified")
-    case_csv.case_rejects(stored).write.mode("overwrite").parquet(f"{out}/quarantine")
+    case_csv.case_rejects(stored).write.parquet(f"{out}/quarantine")
     return case_csv.case_records(stored)
 
 

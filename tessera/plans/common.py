@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.sources.storage import path_exists
 
 log = logging.getLogger("tessera")
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
 
     Later steps read the stored copy, so the work behind ``df`` runs once and the
-    lineage is cut at a durable, shared location.
+    lineage is cut at a durable, shared location.  An existing folder is an
+    error unless ``replace`` asks for the output to be replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """The table committed at ``path`` by an earlier run, else ``build()`` stored there now."""
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return store_table(build(), path)

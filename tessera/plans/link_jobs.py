@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, sketches
-from tessera.plans.common import log, store_table
+from tessera.plans.common import log, store_table, stored_once
 from tessera.session import output_path
 from tessera.sources import wiki
+from tessera.sources.storage import path_exists
 from tessera.sources.tables import read_table, spread_small_input
 
 
@@ -48,12 +49,15 @@ def stored_pages(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Parse the dump once into ``out/lines``; write the quarantine from it and return the pages.
 
     The raw line is kept only for malformed lines, the quarantine's content.
+    A rerun with the same ``out`` reuses the stored lines instead of parsing again.
     """
-    classified = wiki.classified_lines(load_lines(spark, folder))
-    stored = store_table(
-        classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{out}/lines")
-    stored.where(F.col("reason").isNotNull()).select("dump_file", "line_pos", "line", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    def classified():
+        lines = wiki.classified_lines(load_lines(spark, folder))
+        return lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+    stored = stored_once(spark, f"{out}/lines", classified)
+    stored_once(spark, f"{out}/quarantine", lambda: stored.where(F.col("reason").isNotNull())
+                .select("dump_file", "line_pos", "line", "reason"))
     return stored.where(F.col("reason").isNull()).select("dump_file", "line_pos", "title", "body")
 
 
@@ -62,7 +66,7 @@ def wiki_link_index_job(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or output_path(spark, "link-index")
     index = store_table(graph.inlink_index(graph.extract_links(stored_pages(spark, folder, out))), f"{out}/table")
     index.select(F.concat("dst", F.lit("\t"), F.array_join("sources", "#####")).alias("line")) \
-        .write.mode("overwrite").text(f"{out}/text")
+        .write.text(f"{out}/text")
     return index
 
 
@@ -106,7 +110,8 @@ def run_pagerank(spark: SparkSession, pages: DataFrame, out: str, iterations: in
     """
     links = graph.extract_links(pages)
     ranks = graph.pagerank(links, graph.page_count(pages), f"{out}/rounds", iterations)
-    graph.ranked_lines(ranks).write.mode("overwrite").text(f"{out}/ranked")
+    if not path_exists(spark, f"{out}/ranked/_SUCCESS"):
+        graph.ranked_lines(ranks).write.text(f"{out}/ranked")
     return ranks
 
 

@@ -53,10 +53,13 @@ def corpus_size_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doc_word_count_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Term counts per document, stored and written as ``term#####doc<TAB>n`` lines."""
+    """Term counts per document, stored and written as ``term#####doc<TAB>n`` lines.
+
+    Rerunning with the same ``out_dir`` replaces that folder's outputs.
+    """
     out = out_dir or output_path(spark, "doc-word-count")
-    counts = store_table(text.doc_word_count(load_corpus(spark, folder)), f"{out}/table")
-    term_text.write_term_scores(counts, f"{out}/text", "n")
+    counts = store_table(text.doc_word_count(load_corpus(spark, folder)), f"{out}/table", replace=True)
+    term_text.write_term_scores(counts, f"{out}/text", "n", replace=True)
     return counts
 
 

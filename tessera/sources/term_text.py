@@ -33,15 +33,15 @@ def keyed_lines(df: DataFrame, key_col: str, value: Column) -> DataFrame:
     return df.select(F.concat(F.col(key_col).cast("string"), F.lit("\t"), value).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write a one-column ``line`` table as plain text files, replacing the folder."""
+def write_lines(lines: DataFrame, path: str, order_by: list | None = None, replace: bool = False) -> None:
+    """Write a one-column ``line`` table as plain text files; an existing folder is replaced only when asked."""
     out = lines.orderBy(*order_by) if order_by else lines
-    out.select("line").write.mode("overwrite").text(path)
+    out.select("line").write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
-def write_term_scores(df: DataFrame, path: str, value_col: str) -> None:
+def write_term_scores(df: DataFrame, path: str, value_col: str, replace: bool = False) -> None:
     """Write ``(term, doc_id, value)`` rows in the ``term#####doc<TAB>value`` layout."""
-    write_lines(term_score_lines(df, value_col), path)
+    write_lines(term_score_lines(df, value_col), path, replace=replace)
 
 
 def parse_term_score_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

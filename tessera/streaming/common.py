@@ -10,24 +10,15 @@ processes what has arrived and stops; the next run resumes from the checkpoint.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.sources.storage import committed, is_directory, new_attempt, path_exists
 from tessera.sources.tables import SCHEMAS
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
+__all__ = ["BatchStore", "path_exists", "run_available", "stream_table"]
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -36,8 +27,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    p, fs = _fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -54,9 +44,7 @@ class BatchStore:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _committed(self, pattern: str) -> list[str]:
-        p, fs = _fs(self.spark, f"{self.root}/{pattern}/_SUCCESS")
-        found = fs.globStatus(p) or []
-        return sorted(str(s.getPath().getParent().toString()) for s in found)
+        return committed(self.spark, f"{self.root}/{pattern}")
 
     def has(self, batch_id: int) -> bool:
         return bool(self._committed(f"batch={batch_id}/attempt=*"))
@@ -64,7 +52,7 @@ class BatchStore:
     def write(self, df: DataFrame, batch_id: int) -> None:
         if self.has(batch_id):
             return
-        df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        df.write.parquet(new_attempt(f"{self.root}/batch={batch_id}"))
 
     @staticmethod
     def _batch_of(path: str) -> int:

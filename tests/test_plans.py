@@ -60,8 +60,8 @@ def test_rank_round_shuffles_only_ranks(spark, data_dir, scratch):
     try:
         links = link_jobs.load_links(spark, folder)
         graph.pagerank(links, link_jobs.page_count_job(spark, folder), f"{scratch}/r", iterations=1)
-        edges = spark.table([t.name for t in spark.catalog.listTables() if t.name.startswith("tessera_edges_")][0])
-        ranks = spark.read.parquet(f"{scratch}/r/round_1")
+        edges = graph.stored_edges(spark, f"{scratch}/r", int(spark.conf.get("spark.sql.shuffle.partitions")))
+        ranks = spark.read.parquet(f"{scratch}/r/round_1/attempt=*")
         p = plan(graph.rank_round(edges, ranks))
         scan = p.index("Bucketed: true")
         assert scan > 0
