@@ -81,3 +81,13 @@ def test_index_build_tokenises_once(spark, data_dir):
     final = p.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
     assert final.count("Generate (") == 1, final
     assert "ReusedExchange" in final
+
+
+def test_request_words_cut_tokens_before_counting(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    words = spark.createDataFrame([("tha",), ("ond",)], "term string")
+    index = text.tfidf_index(text_jobs.load_corpus(spark, folder), text_jobs.load_corpus_size(spark, folder),
+                             only_terms=words)
+    p = plan(index)
+    assert "BroadcastHashJoin LeftSemi" in p
+    assert {r.term for r in index.select("term").distinct().collect()} <= {"tha", "ond"}
