@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import map_rows, read_documents, stored, text_bytes
+from tessera.llm.common import map_arrays, map_rows, read_documents, stored, text_bytes
 
 #: A random 32-bit value per byte, the same on every machine.
 GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
@@ -24,6 +24,11 @@ CHUNK_BITS = 5
 MIN_BYTES = 150
 
 
+def digest(chunk: bytes) -> int:
+    """64-bit digest as a signed integer."""
+    return xxhash.xxh3_64_intdigest(chunk) - 2**63
+
+
 def chunk_ends(data: bytes, bits: int = CHUNK_BITS) -> np.ndarray:
     """Ends of the chunks of ``data``, about ``2**bits`` bytes apart, never inside a character.
 
@@ -45,22 +50,20 @@ def document_chunks(docs: DataFrame, bits: int = CHUNK_BITS) -> DataFrame:
 
     def run(values: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in values:
-            data, start = text_bytes(text), 0
-            for end in chunk_ends(data, bits).tolist():
-                yield doc_id, start, end - start, xxhash.xxh3_64_intdigest(data[start:end]) - 2**63
-                start = end
-
-    return map_rows(_texts(docs), run, "doc_id bigint, start int, length int, digest bigint", 20_000)
-
+            data = text_bytes(text)
+            ends = chunk_ends(data, bits)
+            starts = np.append(0, ends)[:-1]
+            digests = [digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            yield np.full(len(ends), doc_id), starts, ends - starts, np.array(digests, np.int64)
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
+    return map_arrays(texts, run, "doc_id bigint, start int, length int, digest bigint")
 
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
     """``(doc_id, chunks)``: per document the chunks that also stand earlier in the corpus."""
     often = chunks.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    shared = stored(chunks.where("doc_id is not null").join(often, "digest"), "shared-chunks")
+    shared = stored(chunks.join(often, "digest"), "shared-chunks")
     place = F.struct("doc_id", "start")
     first = shared.groupBy("digest").agg(F.min(place).alias("first"))
     repeats = shared.join(first, "digest").where(place > F.col("first"))
@@ -72,7 +75,7 @@ def repeated_spans(data: bytes, chunks: list[dict], min_bytes: int) -> list[tupl
     spans: list[list[int]] = []
     for chunk in chunks:
         start, end = chunk["start"], chunk["start"] + chunk["length"]
-        if xxhash.xxh3_64_intdigest(data[start:end]) - 2**63 != chunk["digest"]:
+        if digest(data[start:end]) != chunk["digest"]:
             continue  # of another row with the same doc_id
         if spans and spans[-1][1] == start:
             spans[-1][1] = end

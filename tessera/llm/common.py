@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,12 @@ def text_bytes(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, 256).columns))
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, size: int = 2000) -> DataFrame:
     """Apply a generator over the rows of each partition, moving data in Arrow batches.
 
@@ -63,16 +70,11 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]],
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def values() -> Iterator[tuple]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, 256):
-                    yield from zip(*(c.to_pylist() for c in batch.slice(start, 256).columns))
-
         def packed(held: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), target)], schema=target)
 
         held: list[tuple] = []
-        for row in rows(values()):
+        for row in rows(_values(batches)):
             held.append(row)
             if len(held) >= size:
                 yield packed(held)
@@ -83,6 +85,27 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]],
     return df.mapInArrow(run, schema)
 
 
+def map_arrays(df: DataFrame, arrays: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, size: int = 50_000) -> DataFrame:
+    """Like :func:`map_rows`, for many small result rows: ``arrays`` yields columns of equal length."""
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(held: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*held), target)], schema=target)
+
+        held, n = [], 0
+        for columns in arrays(_values(batches)):
+            held.append(columns)
+            n += len(columns[0])
+            if n >= size:
+                yield packed(held)
+                held, n = [], 0
+        if held:
+            yield packed(held)
+
+    return df.mapInArrow(run, schema)
+
+
 def word_count(text) -> F.Column:
     """Number of words of a text column; 0 for null, all in generated code but the split itself."""
     return F.coalesce(F.size(F.array_remove(F.split(text, BLANK + "+"), "")), F.lit(0)).cast("bigint")

@@ -15,7 +15,7 @@ from tessera.llm.common import BLANK, read_documents, stored
 
 WINDOW = 8
 #: Measures with an upper limit, and the distance from the third quartile that is always allowed.
-SHARES = {"symbol_share": 0.05, "dup_line_share": 0.25, "repeat_share": 0.2, "mean_word": 3.0}
+SHARES = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.3, "mean_word": 3.0}
 FENCE = 3.0
 
 
