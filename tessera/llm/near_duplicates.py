@@ -5,9 +5,10 @@ the smallest hash of each bin forms the signature, so one hash function serves a
 positions.  Empty bins borrow from a bin drawn for them at random ("optimal
 densification"), which keeps the chance of agreement equal to the similarity.
 Documents that agree on a whole band of the signature share a bucket.  In a bucket
-only a few centres are compared with the others, most typical documents first;
-further centres follow only while a bucket still holds documents of different
-components.  Every candidate is confirmed on its full shingle set.
+the most typical documents are the centres of stars: they are compared with the
+others, so the number of pairs grows with the bucket and not with its square.  Later
+stars join only documents that are still apart.  Every candidate is confirmed on its
+full shingle set.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import WordCodes, map_rows, read_documents, stored, text_bytes
 from tessera.llm.components import connected_components
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 32, 8
+#: Centres per bucket in each round; a bucket with no more than their sum is compared completely.
+STARS = (1, 4, 16)
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -118,12 +121,12 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return common.where(F.col("n") * 100 >= (F.col("na") + F.col("nb") - F.col("n")) * percent).select("a", "b")
 
 
-def linked_components(members: DataFrame, sets: DataFrame, percent: int, centres: int = 1) -> DataFrame:
-    """``(id, component_id)`` of the bucket members, by stars that are drawn while they can still join components."""
+def linked_components(members: DataFrame, sets: DataFrame, percent: int, rounds: tuple[int, ...] = STARS) -> DataFrame:
+    """``(id, component_id)`` of the bucket members, by stars from ``rounds`` centres of each bucket."""
     order = F.struct("weight", "id")
     component = stored(members.select("id").distinct().withColumn("component_id", F.col("id")), "components")
     waiting = members.withColumn("last", F.lit(None).cast("struct<weight:bigint,id:bigint>"))
-    while True:
+    for centres in rounds:
         named = waiting.join(component, "id")
         mixed = named.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")).where("lo < hi")
         waiting = stored(named.join(mixed.select("band"), "band").select("band", "id", "weight", "last", "component_id"), "waiting")
@@ -131,7 +134,7 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, centres
         rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), F.desc("id")))
         stars = stored(fresh.withColumn("rank", rank).where(F.col("rank") <= centres).select("band", order.alias("centre"), F.col("component_id").alias("other")), "stars")
         if stars.isEmpty():
-            return component
+            break
         pairs = waiting.join(stars, "band").where("component_id <> other").select(
             F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")
         )
@@ -145,10 +148,10 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, centres
         )
         ends = stars.groupBy("band").agg(F.min("centre").alias("last"))
         waiting = waiting.drop("last", "component_id").join(ends, "band")
-        centres *= 4
+    return component
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, stars: tuple[int, ...] = STARS) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more over word shingles.
 
     Takes ``doc_id`` and ``text`` (further columns are ignored) and returns doc_id,
@@ -156,7 +159,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     document).  Words are split at ASCII blanks and A-Z is lower-cased.  A text
     without words, or null, has no shingle and is linked with nothing; rows that
     repeat a doc_id get the same answer each.  A null doc_id gets a null component
-    and is kept.
+    and is kept.  More ``stars`` search large buckets further.
     """
     signed = stored(document_signatures(docs, shingle_words), "signatures")
     # Equal sets are linked at once; each distinct set goes on as its smallest document.
@@ -165,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = bucket_members(classes)
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), shingle_words).dropDuplicates(["id"]), "sets")
-    component = linked_components(members, sets, percent)
+    component = linked_components(members, sets, percent, stars)
     named = classes.select("digest", "id").join(component, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return signed.join(named, "digest", "left").select(
         "doc_id",
