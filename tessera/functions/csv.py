@@ -18,12 +18,15 @@ FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 
 def line_pattern(n_fields: int) -> str:
     """A whole line of exactly ``n_fields`` fields."""
-    return rf"^{FIELD}(?:,{FIELD}){{{n_fields - 1}}}$"
+    return rf"^{FIELD}(?:,{FIELD}){{{n_fields - 1}}}\z"
 
 
 def fields_of(line: Column) -> Column:
-    """The raw fields of a line, quotes still in place; meaningful only for lines of the grammar."""
-    return F.regexp_extract_all(line, F.lit(rf"(?:^|,)({FIELD})"), F.lit(1))
+    """The raw fields of a line, quotes still in place; meaningful only for lines of the grammar.
+
+    A comma is put first, so that every field, empty ones too, begins behind one.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({FIELD})"), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -191,6 +191,8 @@ def multinomial_predict(test_slots: DataFrame, model: DataFrame) -> DataFrame:
     scored = test_slots
     for name in ("wage_slot", "occupation_slot", "state_slot"):
         t = theta.select(F.col("slot").alias(name), F.col("t0").alias(f"{name}_t0"), F.col("t1").alias(f"{name}_t1"))
+        if name == "wage_slot":  # three rows, so no test row moves for them
+            t = F.broadcast(t.where(F.col(name) < N_WAGE_SLOTS))
         scored = scored.join(t, name, "left")
     scored = scored.crossJoin(F.broadcast(prior))
     s0 = F.col("p0") + F.col("wage_slot_t0") + F.col("occupation_slot_t0") + F.col("state_slot_t0")

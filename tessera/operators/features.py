@@ -10,7 +10,6 @@ rows still have a slot.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +102,8 @@ def one_hot(records: DataFrame, index: DataFrame) -> DataFrame:
         )
     )
 
+SAMPLE_BINS = 16_384
+
 
 def train_test_split(records: DataFrame, seed: str = SPLIT_SEED, train_share: float = TRAIN_SHARE,
                      key: str = "case_number") -> DataFrame:
@@ -114,20 +115,16 @@ def case_sample(records: DataFrame, n: int = 40000, seed: str = SAMPLE_SEED, key
                 order: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """The ``n`` rows with the smallest ``hash_u(seed, key)``, ties by the ``order`` columns.
 
-    Draws of distinct keys are uniform, so a cut a few standard deviations above
-    ``n / total`` usually keeps slightly more than ``n`` rows, and only those reach
-    the ordered limit, which keeps at most ``n`` rows per task before its final
-    merge.  Rows sharing a key share a draw, so a key repeated on many rows can
-    push more rows under the cut; the limit still bounds what each task keeps.
-    If the cut keeps fewer than ``n`` rows the ordered limit runs over all of
-    them.  Either way the result is exact.
+    A histogram of the draws gives a bound that at least ``n`` rows stay under, and
+    only those are ordered, at most ``n`` per task.  ``records`` is read twice, so
+    store it first if it is costly.
     """
     drawn = records.withColumn("_u", hash_u(seed, F.col(key)))
-    total = drawn.count()
-    if total <= n:
-        return drawn.drop("_u")
-    share = n / total
-    cut = min(1.0, share + 8.0 * math.sqrt(share * (1.0 - share) / total) + 16.0 / total)
-    candidates = drawn.where(F.col("_u") < F.lit(cut))
-    pool = candidates if candidates.count() >= n else drawn
-    return pool.orderBy("_u", *order).limit(n).drop("_u")
+    place = F.coalesce(F.floor(F.col("_u") * SAMPLE_BINS), F.lit(0))
+    below, bound = 0, SAMPLE_BINS
+    for bin_, rows in sorted(map(tuple, drawn.groupBy(place.alias("bin")).count().collect())):  # SAMPLE_BINS rows at most
+        below += rows
+        if below >= n:
+            bound = bin_ + 1
+            break
+    return drawn.where(place < bound).orderBy("_u", *order).limit(n).drop("_u")

@@ -34,9 +34,9 @@ from tessera.sources.storage import committed_attempt, new_attempt
 LINK_PATTERN = r"\[\[.*?\]\]"
 DAMPING = 0.85
 ITERATIONS = 10
-# Ranks are compared at this many decimals when ordering; every rank is at least
-# 1 - d, so this is a relative resolution near 1e-12.
-RANK_ORDER_DECIMALS = 12
+# Ranks are compared by this many decimals of their leading digit, so differences of
+# rounding tie whatever the size of the rank.
+RANK_ORDER_DECIMALS = 11
 
 
 def body_links(body: Column) -> Column:
@@ -256,7 +256,9 @@ def pagerank(links: DataFrame, n_pages: DataFrame, state_dir: str, iterations: i
 
 
 def rank_order() -> list:
-    return [F.desc(F.round("rank", RANK_ORDER_DECIMALS)), F.asc("node")]
+    """Highest rank first; ranks that differ only in rounding, relative to their size, are ordered by node."""
+    size = F.pow(F.lit(10.0), F.floor(F.log10("rank")))
+    return [F.desc(F.round(F.col("rank") / size, RANK_ORDER_DECIMALS) * size), F.asc("node")]
 
 
 def rank_listing(ranks: DataFrame, k: int = 100) -> DataFrame:

@@ -97,13 +97,13 @@ def tfidf(tf: DataFrame, idf_table: DataFrame) -> DataFrame:
 def tfidf_index(docs: DataFrame, n_docs: DataFrame, only_terms: DataFrame | None = None) -> DataFrame:
     """The index ``(term, doc_id, tfidf)`` of a corpus; ``n_docs`` counts all of it.
 
-    With ``only_terms`` (a small ``term`` table, broadcast) the tokens are cut to
+    With ``only_terms`` (a ``term`` table) the tokens are cut to
     those terms before the counting shuffle.  Document frequencies are per term,
     so the rows kept are exactly the full index's rows for those terms.
     """
     tokens = terms(docs)
     if only_terms is not None:
-        tokens = tokens.join(F.broadcast(only_terms.select("term")), "term", "left_semi")
+        tokens = tokens.join(only_terms.select("term"), "term", "left_semi")
     tf = term_frequency(tokens.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("n")))
     return tfidf(tf, idf(tf, n_docs))
 

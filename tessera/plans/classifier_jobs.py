@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from tessera.operators import bayes, features
 from tessera.plans.common import store_table
-from tessera.session import output_path
+from tessera.session import output_path, scratch_path
 from tessera.sources import case_csv
-from tessera.sources.tables import read_table, spread_small_input
+from tessera.sources.tables import read_table
 
 SAMPLE_SIZE = 40000
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_input(read_table(spark, folder, "case_lines"), "source_file", "line_no")
+    return read_table(spark, folder, "case_lines")
 
 
 def load_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ class ClassifierRun:
             "source_file", "line_no", "label", F.lit(winner).alias("prediction"))
 
     def n_train(self):
-        return F.lit(int(self.priors.agg(F.sum("n")).first()[0]))
+        return F.lit(int(self.priors.agg(F.sum("n")).first()[0])).cast("bigint")
 
 
 def prepare(records: DataFrame) -> ClassifierRun:
@@ -94,8 +94,13 @@ def _stored_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return case_csv.case_records(stored)
 
 
+def parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records, stored so that jobs with several branches parse the export once."""
+    return store_table(load_records(spark, folder), scratch_path(spark, "records"))
+
+
 def _run(spark: SparkSession, folder: str) -> ClassifierRun:
-    return prepare(load_records(spark, folder))
+    return prepare(parsed_once(spark, folder))
 
 
 def read_case_csv_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,13 +130,13 @@ def category_index_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot slots of every record."""
-    records = load_records(spark, folder)
+    records = parsed_once(spark, folder)
     return features.one_hot(records, features.category_index(records))
 
 
 def case_sample_job(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """The reproducible sample of at most n records."""
-    return features.case_sample(load_records(spark, folder), n).select("source_file", "line_no", "case_number")
+    return features.case_sample(parsed_once(spark, folder), n).select("source_file", "line_no", "case_number")
 
 
 def train_test_split_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ base AS (
 parsed AS (
   SELECT source_file, line_no, line,
          CASE WHEN regexp_matches(line, '{_LINE10}') THEN
-           list_transform(regexp_extract_all(line, '(?:^|,)({_FIELD})', 1),
+           list_transform(regexp_extract_all(',' || line, ',({_FIELD})', 1),
              lambda f: CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END)
          END AS v
   FROM base

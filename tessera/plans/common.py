@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.storage import path_exists
+from tessera.sources.storage import committed_attempt, new_attempt
 
 log = logging.getLogger("tessera")
 
@@ -23,7 +23,16 @@ def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
 
 
 def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
-    """The table committed at ``path`` by an earlier run, else ``build()`` stored there now."""
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return store_table(build(), path)
+    """The table an earlier run committed under ``path``, else ``build()`` stored there now.
+
+    A run that stopped while writing leaves an attempt that is ignored.
+    """
+    found = committed_attempt(spark, path)
+    return spark.read.parquet(found) if found else store_table(build(), new_attempt(path))
+
+
+def bind_output(spark: SparkSession, out: str, source: str) -> None:
+    """Tie the output folder ``out`` to the input it was begun with; refuse any other."""
+    known = stored_once(spark, f"{out}/input", lambda: spark.createDataFrame([(source,)], "source string")).first()[0]
+    if known != source:
+        raise ValueError(f"{out} holds results of {known}; name another folder for {source}")

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from tessera.operators.graph import DAMPING, ITERATIONS, RANK_ORDER_DECIMALS
 
+_SIZE = "pow(10, floor(log10(rank)))"
+_RANK_ORDER = f"round(rank / {_SIZE}, {RANK_ORDER_DECIMALS}) * {_SIZE}"
+
 _ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
 _TITLE = rf"<title>({_ANY}+?)</title>"
 _BODY = rf"<text({_ANY}+?)</text>"
@@ -99,5 +102,5 @@ PAGERANK_SQL = f"WITH {PAGE_CTES},\n{pagerank_ctes()}\nSELECT node, rank FROM r{
 
 RANK_LISTING_TOP100_SQL = f"""WITH {PAGE_CTES},
 {pagerank_ctes()}
-SELECT (row_number() OVER (ORDER BY round(rank, {RANK_ORDER_DECIMALS}) DESC, node))::INT AS position, node, rank
-FROM r{ITERATIONS} ORDER BY round(rank, {RANK_ORDER_DECIMALS}) DESC, node LIMIT 100"""
+SELECT (row_number() OVER (ORDER BY {_RANK_ORDER} DESC, node))::INT AS position, node, rank
+FROM r{ITERATIONS} ORDER BY {_RANK_ORDER} DESC, node LIMIT 100"""

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, sketches
-from tessera.plans.common import log, store_table, stored_once
+from tessera.plans.common import bind_output, log, store_table, stored_once
 from tessera.session import output_path
 from tessera.sources import wiki
-from tessera.sources.storage import path_exists
-from tessera.sources.tables import read_table, spread_small_input
+from tessera.sources.storage import committed_attempt, new_attempt
+from tessera.sources.tables import read_table
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_input(read_table(spark, folder, "wiki_lines"), "dump_file", "line_pos")
+    return read_table(spark, folder, "wiki_lines")
 
 
 def load_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +110,9 @@ def run_pagerank(spark: SparkSession, pages: DataFrame, out: str, iterations: in
     """
     links = graph.extract_links(pages)
     ranks = graph.pagerank(links, graph.page_count(pages), f"{out}/rounds", iterations)
-    if not path_exists(spark, f"{out}/ranked/_SUCCESS"):
-        graph.ranked_lines(ranks).write.text(f"{out}/ranked")
+    listing = f"{out}/ranked/rounds_{iterations}"
+    if committed_attempt(spark, listing) is None:
+        graph.ranked_lines(ranks).write.text(new_attempt(listing))
     return ranks
 
 
@@ -119,9 +120,11 @@ def pagerank_job(spark: SparkSession, folder: str, out_dir: str | None = None,
                  iterations: int = graph.ITERATIONS) -> DataFrame:
     """Ten rounds of PageRank over the dump; malformed lines are quarantined.
 
-    A rerun with the same ``out_dir`` resumes after the last finished round.
+    A rerun with the same ``out_dir`` resumes after the last finished round.  The
+    listing lies under ``ranked/rounds_<n>``, one folder per number of rounds.
     """
     out = out_dir or output_path(spark, "pagerank")
+    bind_output(spark, out, folder)
     ranks = run_pagerank(spark, stored_pages(spark, folder, out), out, iterations)
     log.info("pagerank: ranks in %s/rounds, listing in %s/ranked", out, out)
     return ranks

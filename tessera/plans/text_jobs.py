@@ -15,13 +15,11 @@ from tessera.plans.common import log, store_table
 from tessera.session import output_path
 from tessera.sources import term_text
 from tessera.sources.corpus import corpus_from_documents, read_corpus
-from tessera.sources.tables import read_table, spread_small_input
+from tessera.sources.tables import read_table
 
 # The query the single-query search jobs answer when none is given: a repeated
 # word, a punctuation term and a capitalised word that matches nothing.
 DEFAULT_QUERY = "tha ond tha , Tha"
-# Most distinct request words for which the index is cut to them with a broadcast semi join.
-REQUEST_TERMS_BROADCAST_LIMIT = 1_000_000
 # The query of the search over the shared documents table.
 DOCUMENTS_QUERY = "the que für für"
 
@@ -145,18 +143,13 @@ def batch_keyword_search_job(spark: SparkSession, folder: str, k: int = 10,
                              out_dir: str | None = None) -> DataFrame:
     """Answer every logged request once with its k best documents, stored as a table.
 
-    Only index rows of words that some request holds can score, so when the
-    distinct request words are few enough to broadcast (checked by counting
-    them), the index is built for those words alone; otherwise the full index is
-    built.  N always counts the whole corpus.
+    Only index rows of words that some request holds can score, so the index is
+    built for those words alone.  N always counts the whole corpus.
     """
     out = out_dir or output_path(spark, "batch-search")
     requests = read_table(spark, folder, "search_requests")
     words = store_table(text.request_terms(requests), f"{out}/request_terms")
-    if words.count() <= REQUEST_TERMS_BROADCAST_LIMIT:
-        index = text.tfidf_index(load_corpus(spark, folder), load_corpus_size(spark, folder), only_terms=words)
-    else:
-        index = build_index(spark, folder)
+    index = text.tfidf_index(load_corpus(spark, folder), load_corpus_size(spark, folder), only_terms=words)
     return store_table(text.batch_search(index, requests, k), f"{out}/answers")
 
 
@@ -214,6 +207,5 @@ def documents_keyword_search(docs: DataFrame, query: str = DOCUMENTS_QUERY) -> D
 
 def documents_keyword_search_job(spark: SparkSession, folder: str, query: str = DOCUMENTS_QUERY) -> DataFrame:
     """Keyword search over the ``documents`` table, one document per row."""
-    docs = spread_small_input(
-        spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text"), "doc_id")
+    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet").select("doc_id", "text")
     return documents_keyword_search(docs, query)

@@ -17,7 +17,7 @@ from tessera.sources.tables import CASE_LINES
 
 N_FIELDS = 10
 HEADER_PREFIX = "CASE_STATUS"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # 1-based positions of the fields the records keep.
 STATUS, OCCUPATION, WAGE, STATE, CASE_NUMBER = 1, 3, 6, 9, 10
 

@@ -69,19 +69,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
 
-
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing text with regular expressions is CPU-bound, so a table stored as a
-    few large row groups would otherwise be parsed by a handful of tasks.  Large
-    inputs already arrive in many partitions and pass through unchanged, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Partition on a hash of the keys rather than the keys themselves: the spread
-    # then satisfies no later grouping, so the aggregation after parsing keeps its
-    # own exchange, which every branch of the plan reuses instead of parsing again.
-    return df.repartition(cores, F.xxhash64(*keys))

@@ -1,14 +1,11 @@
 """Least-squares fits kept current while numeric lines arrive.
 
-A file's width is decided over all of its lines, so a line cannot be judged
-when it arrives.  Each micro-batch therefore stores, per file and field count,
-the tally of non-empty lines and the running statistics of its all-numeric
-lines: count, means and co-moments.  At read time the width of each file is
-chosen from the summed tallies, the statistics of that width are merged across
-batches (the pooled co-moment adds each batch's own co-moment and its mean
-offset), and the same solver as the batch job gives the coefficients.
-Lines with a non-numeric field are rejected whatever the width and go to the
-quarantine as they arrive.
+A file's width is decided over all of its lines.  Each micro-batch stores, per file
+and field count, the tally of non-empty lines and the triangular factor of its
+all-numeric lines.  At read time the width of each file is chosen from the summed
+tallies, and the factors of that width go to the same solver as in the batch job.
+Lines with a non-numeric field, and lines that differ from the width their file has so
+far, go to the quarantine as they arrive.
 """
 
 from __future__ import annotations
@@ -27,15 +24,11 @@ TALLY_SCHEMA = T.StructType([
     T.StructField("nf", T.IntegerType()),
     T.StructField("n", T.LongType()),
 ])
-MOMENT_SCHEMA = T.StructType([
+FACTOR_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
-    T.StructField("nf", T.IntegerType()),
-    T.StructField("a", T.IntegerType()),
-    T.StructField("b", T.IntegerType()),
+    T.StructField("p", T.IntegerType()),
     T.StructField("n", T.LongType()),
-    T.StructField("mean_a", T.DoubleType()),
-    T.StructField("mean_b", T.DoubleType()),
-    T.StructField("c", T.DoubleType()),
+    T.StructField("factor", T.ArrayType(T.DoubleType())),
 ])
 REJECT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -52,26 +45,16 @@ def _parsed(batch: DataFrame) -> DataFrame:
     )
 
 
-def batch_moments(numeric: DataFrame, p_max: int) -> DataFrame:
-    """Long ``(file_name, nf, a, b, n, mean_a, mean_b, c)`` rows of one batch's numeric lines."""
-    values = F.transform("fields", lambda f: f.cast("double"))
-    rows = numeric.select("file_name", "nf", F.element_at(values, 1).alias("y"),
-                          F.slice(values, 2, F.size(values) - 1).alias("x"))
-    wide = rows.groupBy("file_name", "nf").agg(*regression.moment_aggregates(p_max))
-    cells = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"mean_{a}").alias("mean_a"),
-                 F.col(f"mean_{b}").alias("mean_b"), F.col(f"c_{a}_{b}").alias("c"))
-        for a in range(p_max + 1) for b in range(a, p_max + 1)
-    ]
-    return wide.select("file_name", "nf", "n", F.inline(F.array(*cells))).where(
-        (F.col("b") < F.col("nf")) & F.col("c").isNotNull()
-    ).select("file_name", F.col("nf").cast(T.IntegerType()), "a", "b", "n", "mean_a", "mean_b", "c")
+def file_widths(tallies: BatchStore) -> DataFrame:
+    """``(file_name, width)``: the most common field count of each file over all lines so far."""
+    counts = tallies.read().groupBy("file_name", "nf").agg(F.sum("n").alias("n"))
+    return counts.groupBy("file_name").agg(F.max_by("nf", F.struct("n", "nf")).alias("width"))
 
 
 def run_regression_fit(spark: SparkSession, folder: str, state_dir: str,
                        max_files: int | None = None) -> tuple[BatchStore, BatchStore, BatchStore]:
     tallies = BatchStore(spark, f"{state_dir}/tallies", TALLY_SCHEMA)
-    moments = BatchStore(spark, f"{state_dir}/moments", MOMENT_SCHEMA)
+    factors = BatchStore(spark, f"{state_dir}/factors", FACTOR_SCHEMA)
     rejects = BatchStore(spark, f"{state_dir}/quarantine", REJECT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -80,46 +63,19 @@ def run_regression_fit(spark: SparkSession, folder: str, state_dir: str,
                       .agg(F.count(F.lit(1)).alias("n")).select(
                           "file_name", F.col("nf").cast(T.IntegerType()), "n"), batch_id)
         numeric = parsed.where(F.col("numeric") & (F.col("line") != ""))
-        top = numeric.agg(F.max("nf")).first()[0]
-        if top:
-            moments.write(batch_moments(numeric, int(top) - 1), batch_id)
-        rejects.write(parsed.where(~F.col("numeric") | (F.col("line") == ""))
-                      .select("file_name", "line_no", "line"), batch_id)
+        values = F.transform("fields", lambda f: f.try_cast("double"))
+        factors.write(regression.row_factors(numeric.select(
+            "file_name", F.element_at(values, 1).alias("y"), F.slice(values, 2, F.size(values) - 1).alias("x"))), batch_id)
+        judged = parsed.join(file_widths(tallies), "file_name", "left")
+        wrong = ~F.col("numeric") | (F.col("line") == "") | (F.col("nf") != F.col("width"))
+        rejects.write(judged.where(wrong).select("file_name", "line_no", "line"), batch_id)
         parsed.unpersist()
 
     run_available(stream_table(spark, folder, "regression_lines", max_files), f"{state_dir}/checkpoint", handle)
-    return tallies, moments, rejects
-
-
-def current_statistics(tallies: BatchStore, moments: BatchStore) -> tuple[DataFrame, DataFrame, int]:
-    """Widths, merged wide statistics (the batch solver's input) and the widest p."""
-    counts = tallies.read().groupBy("file_name", "nf").agg(F.sum("n").alias("n"))
-    widths = counts.groupBy("file_name").agg(F.max_by("nf", F.struct("n", "nf")).alias("width")).cache()
-    p_max = regression.max_predictors(widths)
-    chosen = moments.read().join(widths, "file_name").where(F.col("nf") == F.col("width"))
-    totals = chosen.groupBy("file_name", "a", "b").agg(
-        F.sum("n").alias("n_all"),
-        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("m_a"),
-        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("m_b"),
-    )
-    pooled = chosen.join(totals, ["file_name", "a", "b"]).groupBy("file_name", "a", "b").agg(
-        F.max("n_all").alias("n_all"), F.max("m_a").alias("m_a"), F.max("m_b").alias("m_b"),
-        (F.sum(F.col("n") * (F.col("c") + (F.col("mean_a") - F.col("m_a")) * (F.col("mean_b") - F.col("m_b"))))
-         / F.max("n_all")).alias("c"),
-    )
-    aggs = [F.max(F.when((F.col("a") == 0) & (F.col("b") == 0), F.col("n_all"))).alias("n")]
-    for a in range(p_max + 1):
-        aggs.append(F.max(F.when((F.col("a") == a) & (F.col("b") == a), F.col("m_a"))).alias(f"mean_{a}"))
-        for b in range(a, p_max + 1):
-            aggs.append(F.max(F.when((F.col("a") == a) & (F.col("b") == b), F.col("c"))).alias(f"c_{a}_{b}"))
-    wide = pooled.groupBy("file_name").agg(*aggs)
-    stats = widths.select("file_name", (F.col("width") - 1).cast(T.IntegerType()).alias("p")).join(
-        wide, "file_name", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast(T.LongType()))
-    return widths, stats, p_max
+    return tallies, factors, rejects
 
 
 def streaming_regression_fit_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Coefficients of every non-singular dataset over the lines read so far."""
-    tallies, moments, _ = run_regression_fit(spark, folder, state_dir or output_path(spark, "stream-regression"))
-    _, stats, _ = current_statistics(tallies, moments)
-    return regression.coefficient_rows(regression.solve_fits(stats))
+    tallies, factors, _ = run_regression_fit(spark, folder, state_dir or output_path(spark, "stream-regression"))
+    return regression.coefficient_rows(regression.solve_fits(factors.read(), file_widths(tallies)))

@@ -154,3 +154,19 @@ def test_matches_reference_sql(spark, data_dir, name):
     folder = f"{data_dir}/sf0.001"
     job = getattr(classifier_jobs, f"{name}_job")
     assert_matches_sql(job(spark, folder), folder, getattr(classifier_sql, f"{name.upper()}_SQL"))
+
+
+def test_empty_fields_and_odd_line_ends(spark):
+    # Made-up filing lines, with an empty status, employer or case number and stray line ends.
+    record = '{},B,"LAW, TAX",T,Y,{},2016,X,CA,{}'
+    lines = [
+        record.format("", "150000", "C-1"), record.format("DENIED", "1.5", ""), record.format("DENIED", "", "C-3"),
+        record.format("DENIED", "7\r", "C-4"), record.format("DENIED", "7\u0085", "C-5"), record.format("DENIED", "7", "C-6") + "\r",
+    ]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_no bigint, line string")
+    records, rejects = case_csv.read_case_lines(df)
+    got = {r.line_no: (r.status, r.occupation, r.wage, r.state, r.case_number) for r in records.collect()}
+    assert got == {
+        0: ("", "LAW, TAX", 150000.0, "CA", "C-1"), 1: ("DENIED", "LAW, TAX", 1.5, "CA", ""), 5: ("DENIED", "LAW, TAX", 7.0, "CA", "C-6\r"),
+    }
+    assert {r.line_no: r.reason for r in rejects.collect()} == {2: "wage", 3: "wage", 4: "wage"}

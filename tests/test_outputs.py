@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from sqlcheck import rows
 
+from tessera.operators import graph
 from tessera.plans import link_jobs, text_jobs
 from tessera.sources import storage
+from tessera.sources.storage import committed_attempt
 
 
 def test_pagerank_rerun_reuses_state(spark, data_dir, scratch):
@@ -44,3 +46,20 @@ def test_counts_are_replaced_and_other_outputs_refused(spark, data_dir, scratch)
     text_jobs.tfidf_index_job(spark, folder, out_dir=f"{scratch}/ti")
     with pytest.raises(AnalysisException):
         text_jobs.tfidf_index_job(spark, folder, out_dir=f"{scratch}/ti")
+
+
+def test_stopped_pagerank_is_finished_and_bound_to_its_input(spark, data_dir, scratch):
+    folder, out = f"{data_dir}/sf0.001", f"{scratch}/ranks"
+    for part in ("lines", "quarantine", "ranked/rounds_2"):  # what a run leaves that stops while writing
+        os.makedirs(f"{out}/{part}/attempt=stopped/_temporary")
+    for rounds in (2, 3):
+        ranks = {r.node: r["rank"] for r in link_jobs.pagerank_job(spark, folder, out, iterations=rounds).collect()}
+        listed = spark.read.text(committed_attempt(spark, f"{out}/ranked/rounds_{rounds}")).collect()
+        assert {k: float(v) for k, v in (r.value.rsplit("\t", 1) for r in listed)} == ranks
+    with pytest.raises(ValueError):
+        link_jobs.pagerank_job(spark, f"{data_dir}/sf0.01", out)
+
+
+def test_ranks_tie_relative_to_their_size(spark):
+    ranks = spark.createDataFrame([("b", 5000.000000001), ("a", 5000.0), ("c", 5000.1)], "node string, rank double")
+    assert [r.node for r in graph.rank_listing(ranks).collect()] == ["c", "a", "b"]

@@ -89,5 +89,5 @@ def test_request_words_cut_tokens_before_counting(spark, data_dir):
     index = text.tfidf_index(text_jobs.load_corpus(spark, folder), text_jobs.load_corpus_size(spark, folder),
                              only_terms=words)
     p = plan(index)
-    assert "BroadcastHashJoin LeftSemi" in p
+    assert "LeftSemi" in p
     assert {r.term for r in index.select("term").distinct().collect()} <= {"tha", "ond"}
