@@ -36,18 +36,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 class WordCodes(dict):
     """64-bit code of each word (bytes), computed once per distinct word.
 
-    The cache starts anew at ``limit`` words, so its memory does not follow the
-    vocabulary; codes depend on the word only.
+    At ``limit`` words the cache starts anew and takes over what is still used from
+    the one before, so its memory does not follow the vocabulary.
     """
 
     def __init__(self, code: Callable = xxhash.xxh3_64_intdigest, limit: int = 300_000):
         super().__init__()
-        self.code, self.limit = code, limit
+        self.code, self.limit, self.older = code, limit, {}
 
     def __missing__(self, word):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = self.code(word)
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.code(word)
+        self[word] = value
         return value
 
 

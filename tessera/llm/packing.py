@@ -11,6 +11,7 @@ planned for that length, so no piece is compared with another.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -96,24 +97,26 @@ def plan_places(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> Plac
     return Places(*(np.array(x, np.int64) for x in (zip(*sorted(runs)) if runs else [()] * 5)))
 
 
+@functools.cache
+def word_ids(tokenizer_file: str) -> WordCodes:
+    """Token ids of words as bytes; a Python worker keeps them from task to task."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"")
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Token ids of each document with the end id, cut into pieces of at most ``max_tokens``.
 
     ``ids`` holds little-endian unsigned 32-bit ids.  ``nth`` numbers the pieces of
     a length within ``block``, the task that made them, so the result must be
     stored before it is used.  The tokenizer drops white space, so a text's ids
-    are those of its words, each of which is tokenised once per task.
+    are those of its words, which are cached.
     """
 
     def rows(values: Iterator[tuple]) -> Iterator[tuple]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-
-        def encode(word: str) -> bytes:
-            return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b""
-
-        codes, seen, block = WordCodes(encode), {}, TaskContext.get().partitionId()
+        codes, seen, block = word_ids(tokenizer_file), {}, TaskContext.get().partitionId()
         end, width = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
         for doc_id, text in values:
             words = text.replace("\n", " ").split(" ") if text else []
