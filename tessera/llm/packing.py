@@ -103,7 +103,7 @@ def word_ids(tokenizer_file: str) -> WordCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"")
+    return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"", 600_000)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
