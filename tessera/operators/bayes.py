@@ -128,8 +128,9 @@ def _per_feature_tables(table: DataFrame, value_cols: list[str]) -> dict[str, Da
     return out
 
 
-def handwritten_predict(test: DataFrame, likelihoods: DataFrame, priors: DataFrame) -> DataFrame:
-    """``(source_file, line_no, label, log_yes, log_no, prediction)`` under the hand-written model.
+def handwritten_predict(test: DataFrame, likelihoods: DataFrame, priors: DataFrame,
+                        keep: tuple[str, ...] = ("source_file", "line_no", "label")) -> DataFrame:
+    """The columns ``keep`` with ``(log_yes, log_no, prediction)`` under the hand-written model.
 
     The likelihood table is pivoted to one row per value with both classes'
     logs, then looked up once per feature; a value with no entry counts as
@@ -156,7 +157,7 @@ def handwritten_predict(test: DataFrame, likelihoods: DataFrame, priors: DataFra
         return F.coalesce(F.col(f"{col}_lp{c}"), -F.log(F.col(f"n{c}") + F.lit(2.0)))
     log_no = F.col("lprior0") + lp("bucket", 0) + lp("occupation", 0) + lp("state", 0)
     log_yes = F.col("lprior1") + lp("bucket", 1) + lp("occupation", 1) + lp("state", 1)
-    return scored.select("source_file", "line_no", "label", log_yes.alias("log_yes"), log_no.alias("log_no")) \
+    return scored.select(*keep, log_yes.alias("log_yes"), log_no.alias("log_no")) \
         .withColumn("prediction", F.when(_greater(F.col("log_no"), F.col("log_yes")), 0).otherwise(1))
 
 

@@ -28,6 +28,8 @@ from tessera.functions.text import query_words, raw_tokens, term_of
 # Scores are compared at this many decimals when ordering, so that sums of the
 # same weights taken in another order do not swap tied documents.
 ORDER_DECIMALS = 9
+# Single weights carry less rounding than sums and are compared more finely.
+WEIGHT_DECIMALS = 12
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -147,6 +149,15 @@ def top_terms_by_df(idf_table: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).alias("position"), "term", "df")
 
 
+def document_keywords(index: DataFrame, k: int = 10) -> DataFrame:
+    """``(doc_id, position, term, tfidf)``: the k highest-weighted terms of every document, ties by term."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    order = [F.desc(F.round("tfidf", WEIGHT_DECIMALS)), F.asc("term")]
+    position = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
+    return index.withColumn("position", position).where(F.col("position") <= k).select("doc_id", "position", "term", "tfidf")
+
+
 # --- keyword search -------------------------------------------------------------
 
 
@@ -206,16 +217,18 @@ def batch_search(index: DataFrame, requests: DataFrame, k: int = 10, lowercase:
     """``(request_id, rank, doc_id, score)``: the k best documents of every request.
 
     Requests are deduplicated by id, then scored once per distinct query text, so
-    a query sent by many users costs one scoring.  The per-query top-k is a
-    row_number window with a limit, which Spark cuts per partition before the
-    shuffle, so no query ships more than k rows per map task.
+    a query sent by many users costs one scoring.  The index is dealt by document,
+    so where the query words are few enough to be broadcast, which adaptive execution
+    finds out, every score is complete in its partition.  The top-k is a row_number
+    window with a limit, which Spark cuts there before the shuffle, so no query ships
+    more than k rows per task.
     """
     reqs = requests.select("request_id", "query_text").dropDuplicates(["request_id"])
     texts = reqs.select("query_text").where(F.col("query_text").isNotNull()).distinct()
     words = texts.select("query_text", F.explode(query_words("query_text", lowercase)).alias("term"))
     qtf = words.groupBy("query_text", "term").agg(F.count(F.lit(1)).alias("qtf"))
     scores = (
-        qtf.join(index.select("term", "doc_id", "tfidf"), "term")
+        index.select("term", "doc_id", "tfidf").repartition("doc_id").join(qtf, "term")
         .groupBy("query_text", "doc_id")
         .agg(F.sum(F.col("qtf") * F.col("tfidf")).alias("score"))
     )

@@ -195,6 +195,21 @@ def nb_classifier_comparison_job(spark: SparkSession, folder: str, out_dir: str
     return store_table(compare_classifiers(records), f"{out}/comparison")
 
 
+def pending_case_scoring_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each pending filing is to be certified, by the hand-written model of all decided ones."""
+    out = out_dir or output_path(spark, "pending-cases")
+    records = _stored_records(spark, folder, out)
+    pending = F.col("status").startswith("PENDING")
+    decided = features.with_features(records.where(~pending))
+    priors = bayes.class_priors(decided)
+    counts = bayes.feature_class_counts(decided, features.category_index(decided))
+    scores = bayes.handwritten_predict(
+        records.where(pending), bayes.laplace_likelihoods(counts, priors), priors, ("source_file", "line_no", "case_number"))
+    certified = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("log_no") - F.col("log_yes")))
+    return store_table(
+        scores.select("source_file", "line_no", "case_number", certified.alias("p_certified"), "prediction"), f"{out}/scores")
+
+
 def nb_comparison_on_sample_job(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE,
                                 out_dir: str | None = None) -> DataFrame:
     """The comparison on a reproducible sample of n records, everything rebuilt from the sample."""

@@ -227,3 +227,33 @@ records AS (
 
 NB_COMPARISON_ON_SAMPLE_SQL = _with(
     _SAMPLED_RECORDS, "SELECT model, n_train, n_test, correct, accuracy FROM comparison")
+
+PENDING_CASE_SCORING_SQL = f"""WITH {PARSE_CTES},
+feat AS (
+  SELECT *, (status IN ('CERTIFIED', 'CERTIFIED-WITHDRAWN'))::INT AS label,
+         (CASE WHEN wage < 100000 THEN 0 WHEN wage < 180000 THEN 1 ELSE 2 END)::VARCHAR AS bucket
+  FROM records
+),
+decided AS (SELECT * FROM feat WHERE NOT starts_with(status, 'PENDING')),
+classes AS (SELECT label, count(*) AS n_c, count(*) / (SELECT count(*) FROM decided) AS prior FROM decided GROUP BY label),
+seen AS (
+  SELECT feature, value, label, count(*) AS n
+  FROM (SELECT label, 'bucket' AS feature, bucket AS value FROM decided
+        UNION ALL SELECT label, 'occupation', occupation FROM decided
+        UNION ALL SELECT label, 'state', state FROM decided) GROUP BY ALL
+),
+scores AS (
+  SELECT f.source_file, f.line_no, f.case_number, c.label,
+         c.prior * (coalesce(b.n, 0) + 1) / (n_c + 2) * (coalesce(o.n, 0) + 1) / (n_c + 2) * (coalesce(s.n, 0) + 1) / (n_c + 2) AS s
+  FROM feat f CROSS JOIN classes c
+  LEFT JOIN seen b ON b.feature = 'bucket' AND b.value = f.bucket AND b.label = c.label
+  LEFT JOIN seen o ON o.feature = 'occupation' AND o.value = f.occupation AND o.label = c.label
+  LEFT JOIN seen s ON s.feature = 'state' AND s.value = f.state AND s.label = c.label
+  WHERE starts_with(f.status, 'PENDING')
+),
+wide AS (
+  SELECT source_file, line_no, case_number, max(s) FILTER (WHERE label = 1) AS s1, max(s) FILTER (WHERE label = 0) AS s0
+  FROM scores GROUP BY source_file, line_no, case_number
+)
+SELECT source_file, line_no, case_number, s1 / (s0 + s1) AS p_certified,
+       (s1 >= s0 * (1 - {TIE_TOLERANCE!r}))::INT AS prediction FROM wide"""

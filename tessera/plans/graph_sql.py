@@ -8,6 +8,8 @@ into one CTE per round.
 from __future__ import annotations
 
 from tessera.operators.graph import DAMPING, ITERATIONS, RANK_ORDER_DECIMALS
+from tessera.plans.link_jobs import PAGE_QUERY
+from tessera.plans.text_sql import index_ctes, query_cte
 
 _SIZE = "pow(10, floor(log10(rank)))"
 _RANK_ORDER = f"round(rank / {_SIZE}, {RANK_ORDER_DECIMALS}) * {_SIZE}"
@@ -104,3 +106,12 @@ RANK_LISTING_TOP100_SQL = f"""WITH {PAGE_CTES},
 {pagerank_ctes()}
 SELECT (row_number() OVER (ORDER BY {_RANK_ORDER} DESC, node))::INT AS position, node, rank
 FROM r{ITERATIONS} ORDER BY {_RANK_ORDER} DESC, node LIMIT 100"""
+
+WIKI_PAGE_SEARCH_SQL = f"""WITH {PAGE_CTES},
+{pagerank_ctes()},
+texts AS (SELECT title AS doc_id, body AS line FROM pages),
+n_docs AS (SELECT count(*)::BIGINT AS n_docs FROM titles),
+{index_ctes('texts')},
+{query_cte(PAGE_QUERY)},
+scores AS (SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id)
+SELECT doc_id AS title, score, rank FROM scores LEFT JOIN r{ITERATIONS} ON node = doc_id"""

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, sketches
+from tessera.operators import graph, sketches, text
 from tessera.plans.common import bind_output, log, store_table, stored_once
 from tessera.session import output_path
 from tessera.sources import wiki
+from tessera.sources.corpus import doc_id_of
 from tessera.sources.storage import committed_attempt, new_attempt
 from tessera.sources.tables import read_table
+from tessera.sources.text_files import read_lines
+
+# The query of the page search when none is given.
+PAGE_QUERY = "river village"
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,15 +50,16 @@ def extract_links_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_links(spark, folder)
 
 
-def stored_pages(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def stored_pages(lines: DataFrame, out: str) -> DataFrame:
     """Parse the dump once into ``out/lines``; write the quarantine from it and return the pages.
 
     The raw line is kept only for malformed lines, the quarantine's content.
     A rerun with the same ``out`` reuses the stored lines instead of parsing again.
     """
+    spark = lines.sparkSession
+
     def classified():
-        lines = wiki.classified_lines(load_lines(spark, folder))
-        return lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        return wiki.classified_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
     stored = stored_once(spark, f"{out}/lines", classified)
     stored_once(spark, f"{out}/quarantine", lambda: stored.where(F.col("reason").isNotNull())
@@ -64,7 +70,7 @@ def stored_pages(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def wiki_link_index_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """In-link index, stored and written as ``dst<TAB>src#####src...`` lines."""
     out = out_dir or output_path(spark, "link-index")
-    index = store_table(graph.inlink_index(graph.extract_links(stored_pages(spark, folder, out))), f"{out}/table")
+    index = store_table(graph.inlink_index(graph.extract_links(stored_pages(load_lines(spark, folder), out))), f"{out}/table")
     index.select(F.concat("dst", F.lit("\t"), F.array_join("sources", "#####")).alias("line")) \
         .write.text(f"{out}/text")
     return index
@@ -125,11 +131,38 @@ def pagerank_job(spark: SparkSession, folder: str, out_dir: str | None = None,
     """
     out = out_dir or output_path(spark, "pagerank")
     bind_output(spark, out, folder)
-    ranks = run_pagerank(spark, stored_pages(spark, folder, out), out, iterations)
+    ranks = run_pagerank(spark, stored_pages(load_lines(spark, folder), out), out, iterations)
     log.info("pagerank: ranks in %s/rounds, listing in %s/ranked", out, out)
     return ranks
 
 
+def resumed_pagerank_job(spark: SparkSession, folder: str, first_rounds: int = 3, out_dir: str | None = None) -> DataFrame:
+    """The ranks of :func:`pagerank_job` in two runs: the second goes on from the rounds that the first stored."""
+    if not 1 <= first_rounds < graph.ITERATIONS:
+        raise ValueError(f"first_rounds must lie between 1 and {graph.ITERATIONS - 1}")
+    out = out_dir or output_path(spark, "pagerank-resumed")
+    pagerank_job(spark, folder, out, first_rounds)
+    return pagerank_job(spark, folder, out)
+
+
+def raw_dump_pagerank_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the pages of a folder of raw dump files of any size; malformed lines are quarantined."""
+    out = out_dir or output_path(spark, "dump-pagerank")
+    bind_output(spark, out, path)
+    lines = read_lines(spark, path).select(doc_id_of("file_path").alias("dump_file"), F.col("part_start").alias("line_pos"), "line")
+    return run_pagerank(spark, stored_pages(lines, out), out)
+
+
+def wiki_page_search_job(spark: SparkSession, folder: str, query: str = PAGE_QUERY, out_dir: str | None = None) -> DataFrame:
+    """Pages that hold a query word, with their text score and their link rank (null if the page has none)."""
+    out = out_dir or output_path(spark, "page-search")
+    pages = stored_pages(load_lines(spark, folder), out)
+    texts = pages.select(F.col("title").alias("doc_id"), F.col("body").alias("line"))
+    scores = text.keyword_search(text.tfidf_index(texts, text.corpus_size_of_docs(texts)), query)
+    ranks = run_pagerank(spark, pages, out).withColumnRenamed("node", "doc_id")
+    return scores.join(ranks, "doc_id", "left").select(F.col("doc_id").alias("title"), "score", "rank")
+
+
 def rank_listing_top100_job(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred best-ranked nodes."""
     return graph.rank_listing(pagerank_job(spark, folder), 100)

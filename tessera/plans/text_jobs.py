@@ -14,12 +14,15 @@ from tessera.operators import sketches, text
 from tessera.plans.common import log, store_table
 from tessera.session import output_path
 from tessera.sources import term_text
-from tessera.sources.corpus import corpus_from_documents, read_corpus
+from tessera.sources.corpus import corpus_from_documents, doc_id_of, read_corpus
 from tessera.sources.tables import read_table
+from tessera.sources.text_files import list_files, read_lines
 
 # The query the single-query search jobs answer when none is given: a repeated
 # word, a punctuation term and a capitalised word that matches nothing.
 DEFAULT_QUERY = "tha ond tha , Tha"
+# The query answered from the index's text files when none is given.
+LAYOUT_QUERY = "tha ond ond"
 # The query of the search over the shared documents table.
 DOCUMENTS_QUERY = "the que für für"
 
@@ -86,8 +89,12 @@ def store_index(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     are drawn on (term, doc_id), so a term held by most documents is split over
     several tasks instead of landing in one.
     """
-    index = build_index(spark, folder).repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
-    return store_table(index, f"{out_dir}/index")
+    return store_sorted(build_index(spark, folder), f"{out_dir}/index")
+
+
+def store_sorted(index: DataFrame, path: str) -> DataFrame:
+    """Store an index in (term, doc_id) order."""
+    return store_table(index.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id"), path)
 
 
 def tfidf_index_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -117,11 +124,43 @@ def keyword_search_job(spark: SparkSession, folder: str, query: str = DEFAULT_QU
                        out_dir: str | None = None) -> DataFrame:
     """Score documents for one query and write ``doc_id<TAB>score`` lines in doc_id order."""
     out = out_dir or output_path(spark, "keyword-search")
-    scores = store_table(text.keyword_search(build_index(spark, folder), query), f"{out}/table")
-    term_text.write_lines(
-        term_text.keyed_lines(scores, "doc_id", F.col("score").cast("string")), f"{out}/text", ["line"]
-    )
-    return scores
+    return store_scores(text.keyword_search(build_index(spark, folder), query), out)
+
+
+def store_scores(scores: DataFrame, out: str) -> DataFrame:
+    """Store search scores as a table and as ``doc_id<TAB>score`` lines in doc_id order."""
+    stored = store_table(scores, f"{out}/table")
+    term_text.write_lines(term_text.keyed_lines(stored.orderBy("doc_id"), "doc_id", F.col("score").cast("string")), f"{out}/text")
+    return stored
+
+
+def text_layout_search_job(spark: SparkSession, folder: str, query: str = LAYOUT_QUERY,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the index as ``term#####doc<TAB>tfidf`` lines and answer the query from those files alone."""
+    out = out_dir or output_path(spark, "text-layout-search")
+    term_text.write_term_scores(build_index(spark, folder), f"{out}/index", "tfidf")
+    index, _ = term_text.read_term_scores(spark, f"{out}/index")
+    return store_scores(text.keyword_search(index.withColumnRenamed("value", "tfidf"), query), out)
+
+
+def document_keywords_job(spark: SparkSession, folder: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The k terms that characterise each document best, stored as a table."""
+    out = out_dir or output_path(spark, "document-keywords")
+    return store_table(text.document_keywords(build_index(spark, folder), k), f"{out}/keywords")
+
+
+def raw_folder_index_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The TF-IDF index of a folder of text files, stored as a table and written as text lines.
+
+    Every file is a document, also an empty one, except names that begin with a dot or an underscore.
+    """
+    out = out_dir or output_path(spark, "folder-index")
+    visible = ~F.col("doc_id").rlike(r"\A[._]")
+    names = list_files(spark, path).select(F.col("file_name").alias("doc_id")).where(visible)
+    lines = read_lines(spark, path).select(doc_id_of("file_path").alias("doc_id"), "line").where(visible)
+    index = store_sorted(text.tfidf_index(lines, text.corpus_size_of_docs(names)), f"{out}/index")
+    term_text.write_term_scores(index, f"{out}/text", "tfidf")
+    return index
 
 
 def match_query_job(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY) -> DataFrame:

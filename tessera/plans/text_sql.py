@@ -10,7 +10,7 @@ a word becomes the final sigma.
 
 from __future__ import annotations
 
-from tessera.plans.text_jobs import DEFAULT_QUERY, DOCUMENTS_QUERY
+from tessera.plans.text_jobs import DEFAULT_QUERY, DOCUMENTS_QUERY, LAYOUT_QUERY
 
 _WORD_RUN = r"[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*"
 
@@ -56,7 +56,16 @@ idf AS (
 tfidf AS (SELECT term, doc_id, tf * idf AS tfidf FROM tf JOIN idf USING (term))"""
 
 
-def _query_cte(query: str, lowercase: bool = False) -> str:
+def index_ctes(lines: str) -> str:
+    """CTEs up to ``tfidf(term, doc_id, tfidf)`` over CTEs ``lines(doc_id, line)`` and ``n_docs(n_docs)``."""
+    return f"""toks AS (SELECT doc_id, unnest({_terms_of('line')}) AS term FROM {lines}),
+counts AS (SELECT term, doc_id, count(*)::BIGINT AS n FROM toks GROUP BY term, doc_id),
+tf AS (SELECT term, doc_id, 1 + log10(n) AS tf FROM counts),
+idf AS (SELECT term, log10(1 + (max(n_docs) // count(*))) AS idf FROM tf, n_docs GROUP BY term),
+tfidf AS (SELECT term, doc_id, tf * idf AS tfidf FROM tf JOIN idf USING (term))"""
+
+
+def query_cte(query: str, lowercase: bool = False) -> str:
     q = query.replace("'", "''")
     src = f"lower('{q}')" if lowercase else f"'{q}'"
     return f"""q AS (
@@ -94,16 +103,16 @@ TOP_TERMS_BY_DF_SQL = f"""WITH {INDEX_CTES}
 SELECT (row_number() OVER (ORDER BY df DESC, term))::INT AS position, term, df
 FROM idf ORDER BY df DESC, term LIMIT 100"""
 
-KEYWORD_SEARCH_SQL = f"""WITH {INDEX_CTES}, {_query_cte(DEFAULT_QUERY)}
+KEYWORD_SEARCH_SQL = f"""WITH {INDEX_CTES}, {query_cte(DEFAULT_QUERY)}
 SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id"""
 
-CASE_INSENSITIVE_SEARCH_SQL = f"""WITH {INDEX_CTES}, {_query_cte(DEFAULT_QUERY, lowercase=True)}
+CASE_INSENSITIVE_SEARCH_SQL = f"""WITH {INDEX_CTES}, {query_cte(DEFAULT_QUERY, lowercase=True)}
 SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id"""
 
-MATCH_QUERY_SQL = f"""WITH {INDEX_CTES}, {_query_cte(DEFAULT_QUERY)}
+MATCH_QUERY_SQL = f"""WITH {INDEX_CTES}, {query_cte(DEFAULT_QUERY)}
 SELECT term, doc_id, qtf, tfidf FROM tfidf JOIN q USING (term)"""
 
-TOP_K_SEARCH_SQL = f"""WITH {INDEX_CTES}, {_query_cte(DEFAULT_QUERY)},
+TOP_K_SEARCH_SQL = f"""WITH {INDEX_CTES}, {query_cte(DEFAULT_QUERY)},
 s AS (SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id)
 SELECT (row_number() OVER (ORDER BY round(score, 9) DESC, doc_id))::INT AS position, doc_id, score
 FROM s ORDER BY round(score, 9) DESC, doc_id LIMIT 10"""
@@ -127,6 +136,15 @@ SELECT request_id, rank::INT AS rank, doc_id, score FROM ranked WHERE rank <= 10
 
 READ_TERM_SCORES_SQL = f"WITH {INDEX_CTES} SELECT term, doc_id, tfidf AS value FROM tfidf"
 
+TEXT_LAYOUT_SEARCH_SQL = f"""WITH {INDEX_CTES}, {query_cte(LAYOUT_QUERY)}
+SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id"""
+
+DOCUMENT_KEYWORDS_SQL = f"""WITH {INDEX_CTES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(tfidf, 12) DESC, term) AS position FROM tfidf
+)
+SELECT doc_id, position::INT AS position, term, tfidf FROM ranked WHERE position <= 10"""
+
 SEARCH_STORED_INDEX_SQL = KEYWORD_SEARCH_SQL
 
 DOCUMENTS_KEYWORD_SEARCH_SQL = f"""WITH
@@ -134,11 +152,7 @@ lines AS (
   SELECT doc_id, (generate_subscripts(ls, 1) - 1)::BIGINT AS line_pos, unnest(ls) AS line
   FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS ls FROM documents)
 ),
-toks AS (SELECT doc_id, unnest({_terms_of('line')}) AS term FROM lines),
 n_docs AS (SELECT count(DISTINCT doc_id)::BIGINT AS n_docs FROM documents),
-counts AS (SELECT term, doc_id, count(*)::BIGINT AS n FROM toks GROUP BY term, doc_id),
-tf AS (SELECT term, doc_id, 1 + log10(n) AS tf FROM counts),
-idf AS (SELECT term, log10(1 + (max(n_docs) // count(*))) AS idf FROM tf, n_docs GROUP BY term),
-tfidf AS (SELECT term, doc_id, tf * idf AS tfidf FROM tf JOIN idf USING (term)),
-{_query_cte(DOCUMENTS_QUERY)}
+{index_ctes('lines')},
+{query_cte(DOCUMENTS_QUERY)}
 SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id"""

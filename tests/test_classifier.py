@@ -146,7 +146,8 @@ def test_sample_is_exact(spark):
 QUERIES = ["read_case_csv", "case_line_rejects", "binarize_label", "wage_bucket", "category_index",
            "one_hot_features", "case_sample", "train_test_split", "class_priors", "feature_class_counts",
            "laplace_likelihoods", "m_estimate_likelihoods", "handwritten_nb_predict", "multinomial_nb_fit",
-           "multinomial_nb_predict", "prediction_accuracy", "nb_classifier_comparison", "nb_comparison_on_sample"]
+           "multinomial_nb_predict", "prediction_accuracy", "nb_classifier_comparison", "nb_comparison_on_sample",
+           "pending_case_scoring"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

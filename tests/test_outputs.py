@@ -63,3 +63,12 @@ def test_stopped_pagerank_is_finished_and_bound_to_its_input(spark, data_dir, sc
 def test_ranks_tie_relative_to_their_size(spark):
     ranks = spark.createDataFrame([("b", 5000.000000001), ("a", 5000.0), ("c", 5000.1)], "node string, rank double")
     assert [r.node for r in graph.rank_listing(ranks).collect()] == ["c", "a", "b"]
+
+
+def test_ranks_in_two_runs_equal_one_run(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    want = dict(rows(link_jobs.pagerank_job(spark, folder)))
+    assert dict(rows(link_jobs.resumed_pagerank_job(spark, folder, 4, f"{scratch}/two"))) == pytest.approx(want, rel=1e-12)
+    assert len(storage.committed(spark, f"{scratch}/two/rounds/round_*/attempt=*")) == 10
+    with pytest.raises(ValueError):
+        link_jobs.resumed_pagerank_job(spark, folder, 10)

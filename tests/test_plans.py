@@ -91,3 +91,14 @@ def test_request_words_cut_tokens_before_counting(spark, data_dir):
     p = plan(index)
     assert "LeftSemi" in p
     assert {r.term for r in index.select("term").distinct().collect()} <= {"tha", "ond"}
+
+
+def test_batch_search_cuts_to_the_best_before_scores_move(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    answers = text.batch_search(text_jobs.build_index(spark, folder), spark.read.parquet(f"{folder}/search_requests.parquet"))
+    answers.collect()
+    final = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scored = final.index("sum((cast(qtf")
+    # Plans read upwards: above the scores come the partial cut and only then an exchange.
+    above = final[:scored]
+    assert above.rindex("row_number(), 10, Partial") > above.rindex("Exchange hashpartitioning")

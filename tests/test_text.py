@@ -158,6 +158,7 @@ QUERIES = [
     ("case_insensitive_search", text_jobs.case_insensitive_search_job),
     ("read_term_scores", text_jobs.read_term_scores_job), ("search_stored_index", text_jobs.search_stored_index_job),
     ("documents_keyword_search", text_jobs.documents_keyword_search_job),
+    ("text_layout_search", text_jobs.text_layout_search_job), ("document_keywords", text_jobs.document_keywords_job),
 ]
 
 
@@ -165,3 +166,22 @@ QUERIES = [
 def test_matches_reference_sql(spark, data_dir, name, job):
     folder = f"{data_dir}/sf0.001"
     assert_matches_sql(job(spark, folder), folder, getattr(text_sql, f"{name.upper()}_SQL"))
+
+
+def test_text_layout_answers_equal_the_tables_and_are_listed_by_document(spark, data_dir, scratch):
+    folder, query = f"{data_dir}/sf0.001", "tha  , tha"
+    found = rows(text_jobs.text_layout_search_job(spark, folder, query, scratch + "/out"))
+    want = rows(text_jobs.search_stored_index_job(spark, folder, query))
+    assert [r[0] for r in found] == [r[0] for r in want]
+    assert [r[1] for r in found] == pytest.approx([r[1] for r in want], rel=1e-12)
+    assert [r.value for r in spark.read.text(scratch + "/out/text").collect()] == [f"{d}\t{s}" for d, s in found]
+    assert text_jobs.text_layout_search_job(spark, folder, " ").isEmpty()
+
+
+def test_keywords_break_ties_by_term(spark):
+    index = spark.createDataFrame([("b", "d", 1.0), ("a", "d", 1.0 + 1e-15), ("B", "d", 1.0), ("z", "d", 2.0), ("q", "e", 0.5)],
+                                  "term string, doc_id string, tfidf double")
+    assert rows(text.document_keywords(index, 3), "doc_id", "position", "term") == [
+        ("d", 1, "z"), ("d", 2, "B"), ("d", 3, "a"), ("e", 1, "q")]
+    with pytest.raises(ValueError):
+        text.document_keywords(index, 0)
