@@ -83,7 +83,8 @@ def mixed_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_block
     counted = counted.withColumn("before", before).withColumn("total", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
     # List the slots in two steps, so that a large source is listed by many tasks.
     runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / _RUN))))
-    spread = runs.repartition("number", "run")
+    # The number of partitions is given, as the few rows would otherwise be merged into one task.
+    spread = runs.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "run")
     last = F.least(F.col("slots"), (F.col("run") + 1) * _RUN) - 1
     slots = spread.withColumn("i", F.explode(F.sequence(F.col("run") * _RUN, last)))
     place = permuted(F.col("before") + F.col("i"), F.col("total"), F.lit(seed))
