@@ -5,10 +5,10 @@ the smallest hash of each bin forms the signature, so one hash function serves a
 positions.  Empty bins borrow from a bin drawn for them at random ("optimal
 densification"), which keeps the chance of agreement equal to the similarity.
 Documents that agree on a whole band of the signature share a bucket.  In a bucket
-the most typical documents are the centres of stars: they are compared with the
-others, so the number of pairs grows with the bucket and not with its square.  Later
-stars join only documents that are still apart.  Every candidate is confirmed on its
-full shingle set.
+the most typical document is the centre of a star: it is compared with the others, so
+the number of pairs grows with the bucket and not with its square.  Documents of
+buckets that a star leaves apart are then searched for further links by their rarest
+shingles, which misses none.  Every candidate is confirmed on its full shingle set.
 """
 
 from __future__ import annotations
@@ -17,15 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import WordCodes, map_rows, read_documents, stored, text_bytes
 from tessera.llm.components import connected_components
 
 BANDS, ROWS = 32, 8
-#: Centres per bucket in each round; a bucket with no more than their sum is compared completely.
-STARS = (1, 4, 16)
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -100,58 +98,79 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def bucket_members(classes: DataFrame) -> DataFrame:
-    """``(band, id, weight)`` for buckets of two or more; ``weight`` is high for typical documents.
+    """``(band, id, n, weight)`` for buckets of two or more; ``weight`` is high for typical documents.
 
     A document whose bands are shared by many others carries few changes of its
     own, so it is close to the most documents of its buckets.
     """
-    rows = classes.select("id", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    rows = classes.select("id", "n", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(rows.join(shared, "band"), "buckets")
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    return stored(members.select("band", "id").join(weights, "id"), "members")
+    weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    return stored(members.select("band", "id", "n").join(weights, "id"), "members")
+
+
+def _similar(common, a, b, percent: int):
+    """Whether ``common`` shared shingles are enough for sets of ``a`` and ``b`` shingles."""
+    return common * 100 >= (a + b - common) * percent
+
+
+def star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each bucket's most typical document with the others, if their sizes allow a link."""
+    centres = members.groupBy("band").agg(F.max(F.struct("weight", "id", "n")).alias("centre"))
+    possible = _similar(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent)
+    pairs = members.join(centres, "band").where((F.col("id") != F.col("centre.id")) & possible)
+    return pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+
+
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``(a, b)`` of different components in ``sets(id, component_id, hashes)`` that may be linked.
+
+    With the shingles of all sets in one order, rarest first, linked sets share a
+    shingle near their beginnings: what lies before the first common one is lost to
+    the intersection.  Its places and the set sizes bound the similarity, and pairs
+    below the threshold are not made.  For each shingle the largest component meets
+    only the others, never itself.
+    """
+    shingles = sets.select("id", "component_id", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    shared = shingles.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = shingles.join(shared, "hash").groupBy("id", "component_id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("shared"))
+    places = ordered.select("id", "component_id", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared"))
+    first = places.select("id", "component_id", "n", (F.col("n") - F.col("alone") - F.col("pos")).alias("left"), F.col("col.hash").alias("hash"))
+    first = stored(first.where((F.col("n") - F.col("left")) * 100 <= F.col("n") * (100 - percent)), "beginnings")
+    largest = (
+        first.groupBy("hash", "component_id").agg(F.count("*").alias("size"))
+        .groupBy("hash").agg(F.max(F.struct("size", "component_id")).alias("most"), F.count("*").alias("components")).where("components > 1")
+    )
+    others = first.join(largest, "hash").where("component_id <> most.component_id").drop("most", "components")
+    a, b = others.alias("a"), first.alias("b")
+    common = F.least("a.left", "b.left")
+    possible = _similar(common, F.col("a.n"), F.col("b.n"), percent) & (F.col("a.component_id") != F.col("b.component_id"))
+    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & possible)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` with ``100 * |A & B| >= percent * |A | B|``."""
     a, b = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"{x}_set")) for x in "ab")
-    common = pairs.join(a, "a").join(b, "b").select(
-        "a", "b", F.size("a_set").alias("na"), F.size("b_set").alias("nb"), F.size(F.array_intersect("a_set", "b_set")).alias("n")
-    )
-    return common.where(F.col("n") * 100 >= (F.col("na") + F.col("nb") - F.col("n")) * percent).select("a", "b")
-
-
-def linked_components(members: DataFrame, sets: DataFrame, percent: int, rounds: tuple[int, ...] = STARS) -> DataFrame:
-    """``(id, component_id)`` of the bucket members, by stars from ``rounds`` centres of each bucket."""
-    order = F.struct("weight", "id")
-    component = stored(members.select("id").distinct().withColumn("component_id", F.col("id")), "components")
-    waiting = members.withColumn("last", F.lit(None).cast("struct<weight:bigint,id:bigint>"))
-    for centres in rounds:
-        named = waiting.join(component, "id")
-        mixed = named.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")).where("lo < hi")
-        waiting = stored(named.join(mixed.select("band"), "band").select("band", "id", "weight", "last", "component_id"), "waiting")
-        fresh = waiting.where(F.col("last").isNull() | (order < F.col("last")))
-        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), F.desc("id")))
-        stars = stored(fresh.withColumn("rank", rank).where(F.col("rank") <= centres).select("band", order.alias("centre"), F.col("component_id").alias("other")), "stars")
-        if stars.isEmpty():
-            break
-        pairs = waiting.join(stars, "band").where("component_id <> other").select(
-            F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")
-        )
-        links = confirmed_links(pairs.distinct(), sets, percent)
-        a, b = (component.select(F.col("id").alias(x), F.col("component_id").alias(f"{x}_component")) for x in "ab")
-        joined = connected_components(links.join(a, "a").join(b, "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
-        component = stored(
-            component.join(joined.withColumnRenamed("component_id", "smaller"), component["component_id"] == joined["id"], "left")
-            .select(component["id"], F.coalesce("smaller", component["component_id"]).alias("component_id")),
-            "components",
-        )
-        ends = stars.groupBy("band").agg(F.min("centre").alias("last"))
-        waiting = waiting.drop("last", "component_id").join(ends, "band")
-    return component
-
-
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, stars: tuple[int, ...] = STARS) -> DataFrame:
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return pairs.join(a, "a").join(b, "b").where(_similar(common, F.size("a_set"), F.size("b_set"), percent)).select("a", "b")
+
+
+def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, component_id)`` of the documents linked with another of their bucket."""
+    links = stored(confirmed_links(star_pairs(members, percent), sets, percent), "star_links")
+    component = stored(connected_components(links), "components")
+    named = members.join(component, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("component_id"))
+    # Buckets of three or more that their star left in several components hold documents never compared.
+    apart = named.groupBy("band").agg(F.count("*").alias("size"), F.min("component_id").alias("lo"), F.max("component_id").alias("hi"))
+    rest = named.join(apart.where("lo < hi and size > 2").select("band"), "band").select("id", "component_id").distinct()
+    waiting = stored(sets.join(rest, "id"), "waiting")
+    more = stored(confirmed_links(rare_shingle_pairs(waiting, percent), waiting, percent), "further_links")
+    return component if more.isEmpty() else connected_components(links.union(more))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more over word shingles.
 
     Takes ``doc_id`` and ``text`` (further columns are ignored) and returns doc_id,
@@ -159,16 +178,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     document).  Words are split at ASCII blanks and A-Z is lower-cased.  A text
     without words, or null, has no shingle and is linked with nothing; rows that
     repeat a doc_id get the same answer each.  A null doc_id gets a null component
-    and is kept.  More ``stars`` search large buckets further.
+    and is kept.
     """
     signed = stored(document_signatures(docs, shingle_words), "signatures")
     # Equal sets are linked at once; each distinct set goes on as its smallest document.
     same = signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-    classes = stored(same.agg(F.min(F.struct("doc_id", "bands")).alias("m")).select("digest", F.col("m.doc_id").alias("id"), "m.bands"), "classes")
+    same = same.agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("m"))
+    classes = stored(same.select("digest", F.col("m.doc_id").alias("id"), F.col("m.n_shingles").alias("n"), "m.bands"), "classes")
     members = bucket_members(classes)
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), shingle_words).dropDuplicates(["id"]), "sets")
-    component = linked_components(members, sets, percent, stars)
+    component = linked_components(members, sets, percent)
     named = classes.select("digest", "id").join(component, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return signed.join(named, "digest", "left").select(
         "doc_id",

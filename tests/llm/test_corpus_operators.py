@@ -102,6 +102,25 @@ def test_near_duplicates_match_brute_force(spark, texts):
     }
 
 
+def test_links_that_no_centre_shares_are_found(spark):
+    rng = random.Random(6)
+    common, sets = set(range(70)), {}
+    for family in range(25):  # all share 70 of about 100 shingles; only members of a family are linked
+        own = set(rng.sample(range(1000, 9000), 30))
+        for i in range(3):
+            sets[family * 3 + i] = common | set(sorted(own)[i * rng.randint(1, 4) :]) | {10_000 + family * 3 + i}
+    members = spark.createDataFrame([(1, i, len(s), 1) for i, s in sets.items()], "band bigint, id bigint, n bigint, weight bigint")
+    hashes = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id bigint, hashes array<bigint>")
+    component = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                a, b = component[i], component[j]
+                component = {k: min(a, b) if c in (a, b) else c for k, c in component.items()}
+    got = {r.id: r.component_id for r in near_duplicates.linked_components(members, hashes, 85).collect()}
+    assert len(set(component.values())) < 75 and {i: got.get(i, i) for i in sets} == component
+
+
 def test_repeated_strings_match_brute_force(spark, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
