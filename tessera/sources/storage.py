@@ -29,10 +29,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching ``pattern``."""
+    p, fs = _fs(spark, pattern)
+    return [str(s.getPath().toString()) for s in (fs.globStatus(p) or [])]
+
+
 def committed(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` that hold Spark's success marker, sorted."""
-    p, fs = _fs(spark, f"{pattern}/_SUCCESS")
-    return sorted(str(s.getPath().getParent().toString()) for s in (fs.globStatus(p) or []))
+    return sorted(p.rsplit("/", 1)[0] for p in matching(spark, f"{pattern}/_SUCCESS"))
 
 
 def committed_attempt(spark: SparkSession, root: str) -> str | None:

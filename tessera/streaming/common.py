@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.storage import committed, is_directory, new_attempt, path_exists
+from tessera.sources.storage import committed, is_directory, matching, new_attempt, path_exists
 from tessera.sources.tables import SCHEMAS
 
-__all__ = ["BatchStore", "path_exists", "run_available", "stream_table"]
+__all__ = ["BatchStore", "BucketStore", "path_exists", "run_available", "stream_table"]
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -70,18 +71,42 @@ class BatchStore:
             paths = [p for p in paths if self._batch_of(p) < before]
         return self._load(paths)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """Rows of one committed batch."""
-        return self._load(self._committed(f"batch={batch_id}/attempt=*"))
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """Rows of the committed batch with the highest id (below ``before`` when given)."""
-        paths = self._committed("batch=*/attempt=*")
-        if before is not None:
-            paths = [p for p in paths if self._batch_of(p) < before]
-        if not paths:
-            return self._load([])
-        return self._load([max(paths, key=self._batch_of)])
+class BucketStore(BatchStore):
+    """Rows merged by key into buckets: ``root/batch=<id>/attempt=<uuid>/bucket=<n>``.
+
+    A micro-batch writes a new version of the buckets its keys fall into and leaves
+    all others alone.  Readers take the newest version of each bucket, so what they
+    read does not grow with the number of batches.  ``merge`` combines stored and new
+    rows; ``buckets`` must stay the same for the life of a store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
+                 merge: Callable[[DataFrame], DataFrame], buckets: int = 64):
+        super().__init__(spark, root, schema)
+        self.merge, self.bucket = merge, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def versions(self, before: int | None = None) -> dict[int, str]:
+        """Folder of the newest version of each bucket, from batches below ``before`` when given."""
+        attempts = set(self._committed("batch=*/attempt=*"))
+        found = [p for p in matching(self.spark, f"{self.root}/batch=*/attempt=*/bucket=*") if p.rsplit("/", 1)[0] in attempts]
+        newest = sorted((p for p in found if before is None or self._batch_of(p) < before), key=self._batch_of)
+        return {int(p.rsplit("=", 1)[1]): p for p in newest}
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._load(list(self.versions(before).values()))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if self.has(batch_id):
+            return
+        new = df.select(*self.schema.names).persist()
+        touched = {r.bucket for r in new.select(self.bucket.alias("bucket")).distinct().collect()}
+        stored = self._load([path for n, path in self.versions(batch_id).items() if n in touched])
+        merged = self.merge(stored.unionByName(new)).withColumn("bucket", self.bucket)
+        # Ranges split a large bucket over several tasks and keep small ones in one file.
+        ranged = merged.repartitionByRange("bucket", *self.schema.names)
+        ranged.write.partitionBy("bucket").parquet(new_attempt(f"{self.root}/batch={batch_id}"))
+        new.unpersist()
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:

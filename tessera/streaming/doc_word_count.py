@@ -3,8 +3,8 @@
 A line delivered again with the same ``file_path`` and ``line_pos`` is dropped by
 streaming deduplication, whose keys live in the checkpointed state, so it counts
 once however late it comes.  Each micro-batch of new lines is tokenised and
-counted, and its partial counts are stored once; the current count of a term in
-a document is the sum of its partial counts.
+counted, and its counts are added to the stored ones, of which only the buckets with
+terms of the batch are written anew.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.operators.text import doc_word_count
 from tessera.session import output_path
 from tessera.sources.corpus import doc_id_of
-from tessera.streaming.common import BatchStore, run_available, stream_table
+from tessera.streaming.common import BucketStore, run_available, stream_table
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
@@ -35,13 +35,18 @@ def batch_counts(lines: DataFrame) -> DataFrame:
     return doc_word_count(lines.select(doc_id_of("file_path").alias("doc_id"), "line_pos", "line"))
 
 
-def merged_counts(store: BatchStore) -> DataFrame:
-    """Current ``(term, doc_id, n)``: stored partial counts summed per pair."""
-    return store.read().groupBy("term", "doc_id").agg(F.sum("n").cast(T.LongType()).alias("n"))
+def added_up(counts: DataFrame) -> DataFrame:
+    """One row per term and document, with the sum of its counts."""
+    return counts.groupBy("term", "doc_id").agg(F.sum("n").cast(T.LongType()).alias("n"))
 
 
-def run_doc_word_count(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> BatchStore:
-    counts = BatchStore(spark, f"{state_dir}/counts", COUNT_SCHEMA)
+def count_store(spark: SparkSession, root: str) -> BucketStore:
+    """Current ``(term, doc_id, n)``, in buckets of terms."""
+    return BucketStore(spark, root, COUNT_SCHEMA, "term", added_up)
+
+
+def run_doc_word_count(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> BucketStore:
+    counts = count_store(spark, f"{state_dir}/counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts.write(batch_counts(batch), batch_id)
@@ -52,4 +57,4 @@ def run_doc_word_count(spark: SparkSession, folder: str, state_dir: str, max_fil
 
 def streaming_doc_word_count_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Counts over every line read so far; a rerun with the same ``state_dir`` reads only new lines."""
-    return merged_counts(run_doc_word_count(spark, folder, state_dir or output_path(spark, "stream-counts")))
+    return run_doc_word_count(spark, folder, state_dir or output_path(spark, "stream-counts")).read()

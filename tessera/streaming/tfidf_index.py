@@ -1,18 +1,10 @@
 """A stored TF-IDF index kept consistent with a corpus whose files and lines arrive over time.
 
-Listing rows and lines are read as one deduplicated stream.  Each micro-batch
-stores its partial term counts and the document paths it names, then merges
-the changed rows into a new version of the stored index:
-
-* a term seen in the batch may have new counts and a new document frequency,
-  so all of its rows are recomputed;
-* a new document changes N, and with it ``N div df`` for some terms; the rows
-  of those terms are recomputed too;
-* every other row keeps its weight and is carried over from the previous
-  version unchanged.
-
-The latest version is the current index; a replayed batch finds its version
-already committed and does nothing.
+Listing rows and lines are read as one deduplicated stream.  What is stored are the
+term counts and the document paths, both in buckets, of which a micro-batch writes
+only those it touches.  Every new document changes N, and so possibly the weight of
+every term; weights are therefore applied when the index is read, from the stored
+counts and without reading any text again.
 """
 
 from __future__ import annotations
@@ -23,16 +15,10 @@ from pyspark.sql import types as T
 
 from tessera.operators import text
 from tessera.session import output_path
-from tessera.streaming.common import BatchStore, run_available, stream_table
-from tessera.streaming.doc_word_count import COUNT_SCHEMA, batch_counts, merged_counts
+from tessera.streaming.common import BucketStore, run_available, stream_table
+from tessera.streaming.doc_word_count import batch_counts, count_store
 
 PATH_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
-INDEX_SCHEMA = T.StructType([
-    T.StructField("term", T.StringType()),
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("tfidf", T.DoubleType()),
-    T.StructField("df", T.LongType()),
-])
 
 
 def corpus_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -43,55 +29,23 @@ def corpus_stream(spark: SparkSession, folder: str, max_files: int | None = None
     return files.unionByName(lines).dropDuplicates(["file_path", "line_pos"])
 
 
-def _n_docs(paths: DataFrame) -> DataFrame:
-    return paths.agg(F.count_distinct("file_path").cast(T.LongType()).alias("n_docs"))
-
-
-def merged_version(previous: DataFrame, counts: DataFrame, batch_terms: DataFrame,
-                   n_old: DataFrame, n_new: DataFrame) -> DataFrame:
-    """The next index version: changed terms recomputed, all other rows carried over."""
-    shifted = (
-        previous.select("term", "df").distinct()
-        .crossJoin(F.broadcast(n_old.select(F.col("n_docs").alias("n_old"))))
-        .crossJoin(F.broadcast(n_new.select(F.col("n_docs").alias("n_new"))))
-        .where(F.expr("n_old div df") != F.expr("n_new div df"))
-        .select("term")
-    )
-    changed = batch_terms.select("term").union(shifted).distinct()
-    tf = text.term_frequency(counts.join(changed, "term", "left_semi"))
-    weights = text.idf(tf, n_new)
-    recomputed = tf.join(weights.select("term", "idf", "df"), "term").select(
-        "term", "doc_id", (F.col("tf") * F.col("idf")).alias("tfidf"), "df")
-    kept = previous.join(changed, "term", "left_anti").select("term", "doc_id", "tfidf", "df")
-    return kept.unionByName(recomputed)
-
-
-def run_tfidf_index(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> BatchStore:
-    counts = BatchStore(spark, f"{state_dir}/counts", COUNT_SCHEMA)
-    paths = BatchStore(spark, f"{state_dir}/paths", PATH_SCHEMA)
-    index = BatchStore(spark, f"{state_dir}/index", INDEX_SCHEMA)
+def run_tfidf_index(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Fold in what has arrived and return the current index ``(term, doc_id, tfidf)``."""
+    counts = count_store(spark, f"{state_dir}/counts")
+    paths = BucketStore(spark, f"{state_dir}/paths", PATH_SCHEMA, "file_path", DataFrame.distinct)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if index.has(batch_id):
-            return
         rows = batch.persist()
         counts.write(batch_counts(rows.where(F.col("line_pos").isNotNull())), batch_id)
         paths.write(rows.select("file_path").distinct(), batch_id)
         rows.unpersist()
-        version = merged_version(
-            previous=index.latest(before=batch_id),
-            counts=merged_counts(counts),
-            batch_terms=counts.read_batch(batch_id),
-            n_old=_n_docs(paths.read(before=batch_id)),
-            n_new=_n_docs(paths.read()),
-        )
-        index.write(version, batch_id)
 
     run_available(corpus_stream(spark, folder, max_files), f"{state_dir}/checkpoint", handle)
-    return index
+    tf = text.term_frequency(counts.read())
+    n_docs = paths.read().agg(F.count(F.lit(1)).alias("n_docs"))
+    return text.tfidf(tf, text.idf(tf, n_docs))
 
 
 def streaming_tfidf_index_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """The current index; a rerun with the same ``state_dir`` folds in only what is new."""
-    index = run_tfidf_index(spark, folder, state_dir or output_path(spark, "stream-index"))
-    return index.latest().select("term", "doc_id", "tfidf")
+    return run_tfidf_index(spark, folder, state_dir or output_path(spark, "stream-index"))

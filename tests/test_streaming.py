@@ -58,6 +58,19 @@ def test_doc_word_count_counts_repeats_once(spark, small, scratch):
     assert rows(got) == rows(text.doc_word_count(text_jobs.load_corpus(spark, small)))
 
 
+def test_only_touched_buckets_are_written(spark, scratch):
+    store = doc_word_count.count_store(spark, f"{scratch}/counts")
+    schema = doc_word_count.COUNT_SCHEMA
+    store.write(spark.createDataFrame([(f"t{i}", "d", 1) for i in range(500)], schema), 0)
+    first = store.versions()
+    for batch in (1, 2, 2):  # a replayed batch adds nothing
+        store.write(spark.createDataFrame([("t7", "d", 1), ("t7", "e", 1)], schema), batch)
+    now = store.versions()
+    assert now.keys() == first.keys() and sum(now[b] != first[b] for b in now) == 1
+    got = {(r.term, r.doc_id): r.n for r in store.read().collect()}
+    assert len(got) == 501 and got["t7", "d"] == 3 and got["t7", "e"] == 2 and got["t8", "d"] == 1
+
+
 def test_tfidf_index_consistent(spark, small, scratch):
     def run(feed, state):
         return tfidf_index.streaming_tfidf_index_job(spark, feed, state)
