@@ -62,10 +62,11 @@ def document_chunks(docs: DataFrame, bits: int = CHUNK_BITS) -> DataFrame:
 
 def repeated_chunks(chunks: DataFrame) -> DataFrame:
     """``(doc_id, chunks)``: per document the chunks that also stand earlier in the corpus."""
-    often = chunks.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    # Aggregates are stored before they are joined back, so that Spark can split the join of a very common chunk.
+    often = stored(chunks.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "common-chunks")
     shared = stored(chunks.join(often, "digest"), "shared-chunks")
     place = F.struct("doc_id", "start")
-    first = shared.groupBy("digest").agg(F.min(place).alias("first"))
+    first = stored(shared.groupBy("digest").agg(F.min(place).alias("first")), "first-chunks")
     repeats = shared.join(first, "digest").where(place > F.col("first"))
     return repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "digest"))).alias("chunks"))
 
