@@ -138,11 +138,13 @@ def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
     places = ordered.select("id", "component_id", "n", (F.col("n") - F.size("shared")).alias("alone"), F.posexplode("shared"))
     first = places.select("id", "component_id", "n", (F.col("n") - F.col("alone") - F.col("pos")).alias("left"), F.col("col.hash").alias("hash"))
     first = stored(first.where((F.col("n") - F.col("left")) * 100 <= F.col("n") * (100 - percent)), "beginnings")
-    largest = (
+    # Stored, so that Spark can split the joins of a very common shingle.
+    largest = stored(
         first.groupBy("hash", "component_id").agg(F.count("*").alias("size"))
-        .groupBy("hash").agg(F.max(F.struct("size", "component_id")).alias("most"), F.count("*").alias("components")).where("components > 1")
+        .groupBy("hash").agg(F.max(F.struct("size", "component_id")).alias("most"), F.count("*").alias("components")).where("components > 1"),
+        "largest",
     )
-    others = first.join(largest, "hash").where("component_id <> most.component_id").drop("most", "components")
+    others = stored(first.join(largest, "hash").where("component_id <> most.component_id").drop("most", "components"), "others")
     a, b = others.alias("a"), first.alias("b")
     common = F.least("a.left", "b.left")
     possible = _similar(common, F.col("a.n"), F.col("b.n"), percent) & (F.col("a.component_id") != F.col("b.component_id"))
