@@ -145,6 +145,25 @@ def test_passages_go_but_first_and_short_repeats_stay(spark, texts):
     assert rows[4].words == "x" and len(rows) == len(texts)
 
 
+def test_every_passage_of_over_fifty_words_goes(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdeéß", k=rng.randint(2, 7))) for _ in range(5000)]
+    some = lambda n: " ".join(rng.choices(words, k=n))
+    passages = [some(rng.randint(51, 60)) for _ in range(400)]
+    rows = chunk_dedup.remove_repeated_passages(table(spark, [f"{some(30)} {p} {some(30)}" for p in passages * 2])).collect()
+    left = [len(passages[r.doc_id - 400].encode()) - r.n_removed for r in rows if r.doc_id >= 400]
+    assert len(left) == 400 and max(left) <= 2 * chunk_dedup.CHUNK_BYTES + 16
+    assert not any(r.n_removed for r in rows if r.doc_id < 400)
+
+
+def test_chunks_are_short_and_end_between_characters():
+    text = "".join(random.Random(2).choices("ab éß\n漢😀", k=5000))
+    ends = chunk_dedup.chunk_ends(text.encode())
+    assert ends[-1] == len(text.encode()) and 0 < np.diff(ends, prepend=0).min() and np.diff(ends, prepend=0).max() <= chunk_dedup.CHUNK_BYTES
+    assert "".join(text.encode()[a:b].decode() for a, b in zip([0, *ends], ends)) == text
+    assert len(chunk_dedup.chunk_ends(b"-" * 5000)) < 20
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark, texts):
     docs = table(spark, texts * 3)
     rows = mixing.mix_sizes(docs).collect()
