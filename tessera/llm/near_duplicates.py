@@ -3,7 +3,8 @@
 Each document's word shingles are hashed once; the hash range is cut into bins and
 the smallest hash of each bin forms the signature, so one hash function serves all
 positions.  Empty bins borrow from a bin drawn for them at random ("optimal
-densification"), which keeps the chance of agreement equal to the similarity.
+densification"), or draw one of the shingles if a short text fills none of those
+bins; both keep the chance of agreement equal to the similarity.
 Documents that agree on a whole band of the signature share a bucket.  In a bucket
 the most typical document is the centre of a star: it is compared with the others, so
 the number of pairs grows with the bucket and not with its square.  Documents of
@@ -52,16 +53,22 @@ def borrowing_order(bins: int, tries: int = 64) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray, bins: int, order: np.ndarray) -> np.ndarray:
-    """Smallest hash per bin of the hash range; empty bins borrow."""
+    """Smallest hash per bin of the hash range; empty bins borrow, or draw a shingle of their own."""
     starts = np.arange(bins, dtype=np.uint64) * np.uint64(2**64 // bins)
     at = np.searchsorted(hashes, starts)
     filled = np.diff(np.append(at, len(hashes))) > 0
-    source = np.arange(bins)
     empty = np.flatnonzero(~filled)
-    if len(empty):
-        found = filled[order[empty]]
-        source[empty] = np.where(found.any(1), order[empty, found.argmax(1)], np.flatnonzero(filled)[0])
-    return hashes[at[source]]
+    found = filled[order[empty]]
+    hit = found.any(1)
+    source = np.arange(bins)
+    source[empty[hit]] = order[empty[hit], found[hit].argmax(1)]
+    alone = empty[~hit]
+    at[alone] = 0
+    minima = hashes[at[source]]
+    if len(alone):
+        # The smallest hash of bin and shingle: texts that share the shingle it picks agree.
+        minima[alone] = hashes[_mixed(hashes ^ _mixed(starts[alone, None] + _MIX)).argmin(1)]
+    return minima
 
 
 def document_signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:

@@ -121,6 +121,13 @@ def test_links_that_no_centre_shares_are_found(spark):
     assert len(set(component.values())) < 75 and {i: got.get(i, i) for i in sets} == component
 
 
+def test_short_texts_with_one_added_word_are_linked(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(500)]
+    rows = near_duplicates.near_duplicates(table(spark, texts + [f"{t} more" for t in texts])).collect()
+    # 4 of 5 shingles are shared; no band agrees in about 0.3 % of such pairs.
+    assert sum(r.component_id == r.doc_id - 500 for r in rows if r.doc_id >= 500) >= 495
+
+
 def test_repeated_strings_match_brute_force(spark, texts):
     seen, expected = set(), {}
     for i, t in enumerate(texts):
