@@ -15,8 +15,9 @@ from tessera.llm.common import BLANK, read_documents, stored
 
 WINDOW = 8
 #: Measures with an upper limit, and the distance from the third quartile that is always allowed.
-SHARES = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.3, "mean_word": 3.0}
-FENCE = 3.0
+#: Most texts have no symbols or repeated lines, so their quartiles are often equal; word lengths always spread.
+SHARES = {"symbol_share": 0.05, "dup_line_share": 0.35, "mean_word": 0.5}
+FENCE = 4.0
 
 
 def _windows(codes: str) -> Column:
@@ -84,7 +85,6 @@ def filter_by_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
     share = {
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
         "mean_word": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
     }
     judged = measures.select("*", *(v.alias(k) for k, v in share.items()))

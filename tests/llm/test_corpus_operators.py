@@ -206,6 +206,15 @@ def test_quality_counts(spark, texts):
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_quality_limits_follow_the_spread_of_a_group(spark):
+    def text(mean):  # 100 different words of that mean length
+        return " ".join(f"{k:0{int(mean) + (k < round(mean % 1 * 100))}d}" for k in range(100))
+
+    narrow, wide = [5 + i / 100 for i in range(20)] + [6.5], [4 + i * 0.15 for i in range(20)] + [8.5]
+    rows = quality_rules.filter_by_quality(table(spark, [text(m) for pair in zip(narrow, wide) for m in pair], ("a", "b"))).collect()
+    assert [r.doc_id for r in rows if not r.kept] == [40]
+
+
 def test_url_rules_and_cascade(spark):
     urls = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"), "http://A.Example.COM/en/x?y": ("a.example.com", "/en/x", "example.com/en/", "block"),
