@@ -16,6 +16,8 @@ from tessera.session import scratch_path
 
 #: Characters that separate words; everything else belongs to a word.
 BLANK = r"[\x20\x09-\x0D]"
+#: Bytes of result texts that a task holds before it hands them on.
+HELD_BYTES = 16 << 20
 
 
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -65,11 +67,14 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, 256).columns))
 
 
-def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, size: int = 2000) -> DataFrame:
+def map_rows(
+    df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, size: int = 2000, text: int | None = None
+) -> DataFrame:
     """Apply a generator over the rows of each partition, moving data in Arrow batches.
 
     ``rows`` gets the partition's rows as tuples and yields tuples of ``schema``.  At
-    most ``size`` result rows are held at once.
+    most ``size`` result rows are held at once; where they carry texts, ``text`` is the
+    place of that column, and no more than about HELD_BYTES of them wait either.
     """
     target = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -78,11 +83,14 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]],
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), target)], schema=target)
 
         held: list[tuple] = []
+        waiting = 0
         for row in rows(_values(batches)):
             held.append(row)
-            if len(held) >= size:
+            if text is not None:
+                waiting += len(row[text] or b"")
+            if len(held) >= size or waiting >= HELD_BYTES:
                 yield packed(held)
-                held = []
+                held, waiting = [], 0
         if held:
             yield packed(held)
 
