@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.hashing import hash_u
+from tessera.session import scratch_path
 
 POSITIVE_STATUSES = ("CERTIFIED", "CERTIFIED-WITHDRAWN")
 WAGE_SPLITS = (100000.0, 180000.0)
@@ -50,13 +51,22 @@ def wage_bucket(records: DataFrame) -> DataFrame:
 def category_index(records: DataFrame) -> DataFrame:
     """``(feature, value, idx)``: distinct occupations and states numbered from 0 in binary order.
 
-    The window runs over the distinct values only, one partition per feature.
+    The distinct values are sorted in ranges over all tasks and numbered within each range;
+    the sizes of the ranges before it then give a range's first number.  The sorted
+    values are stored in the session's checkpoint folder, so their ranges stay as they are.
     """
     values = records.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORICAL]))
     ).distinct()
-    w = Window.partitionBy("feature").orderBy("value")
-    return values.select("feature", "value", (F.row_number().over(w) - 1).cast(T.IntegerType()).alias("idx"))
+    # The id holds the number of the range above its lower 33 bits, and below them the place in the range.
+    ranged = values.repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
+    path = scratch_path(records.sparkSession, "categories")
+    ranged.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    placed = records.sparkSession.read.parquet(path).withColumn("range", F.shiftright("id", 33))
+    sizes = placed.groupBy("feature", "range").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("feature", "range", (F.coalesce(before, F.lit(0)) - F.col("first_id")).alias("shift"))
+    return placed.join(starts, ["feature", "range"]).select("feature", "value", (F.col("id") + F.col("shift")).cast(T.IntegerType()).alias("idx"))
 
 
 def feature_sizes(index: DataFrame) -> DataFrame:

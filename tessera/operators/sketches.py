@@ -4,7 +4,8 @@ Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``): each ta
 builds a sketch of fixed size, the sketches are merged, and nothing grows with the
 data.  With ``lg_k = 14`` the relative standard error is about 0.8%; below a few
 thousand distinct values the sketch keeps the hashed values themselves and the
-estimate is exact.
+estimate is exact.  Frequent terms come from mergeable frequent-items summaries, which
+keep a fixed number of terms and never miss a frequent one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LG_K = 14
+# Terms that a frequent-items summary keeps, and how many merged summaries meet in the last task.
+TRACKED_TERMS = 200_000
+MERGE_LANES = 256
 
 
 def distinct_estimate(df: DataFrame, col: str, alias: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -32,16 +36,22 @@ def link_graph_estimates(edges: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFram
     )
 
 
-def frequent_terms(counts: DataFrame, n_docs: DataFrame, share: float = 0.05) -> DataFrame:
-    """``(term, df_estimate)`` for terms in at least ``share`` of the documents.
+def frequent_terms(held: DataFrame, n_docs: DataFrame, share: float = 0.05, capacity: int = TRACKED_TERMS) -> DataFrame:
+    """``(term, df_estimate)`` for terms in at least ``share`` of the documents, and none far below.
 
-    The document frequency comes from a partially aggregated count of the
-    term-document pairs, so each task holds one counter per term it has seen and
-    the threshold is applied after the merge; the counts it reports are exact.
+    ``held`` has one row per term and document.  Tasks keep a frequent-items summary of
+    at most ``capacity`` terms, whatever the vocabulary, and summaries are merged.  An
+    estimate is off by 3.5 / ``capacity`` of all rows of ``held`` at most, and exact while
+    the vocabulary fits in a summary; so the mean number of terms of a document times
+    3.5 / ``capacity`` should stay well below ``share``.
     """
-    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df_estimate"))
+    lanes = held.select("term", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)).alias("lane"))
+    # Merged in two steps, so that no task takes in the summaries of all others.
+    summaries = lanes.groupBy("lane").agg(F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("summary"))
+    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {capacity})").alias("summary"))
+    found = merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {capacity})")).alias("term", "df_estimate"))
     return (
-        df.crossJoin(F.broadcast(n_docs.select("n_docs")))
+        found.crossJoin(F.broadcast(n_docs.select("n_docs")))
         .where(F.col("df_estimate") >= F.lit(share) * F.col("n_docs"))
         .select("term", "df_estimate")
     )

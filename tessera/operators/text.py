@@ -45,6 +45,20 @@ def terms(docs: DataFrame) -> DataFrame:
         "doc_id", term_of("token").alias("term"))
 
 
+def document_slices(docs: DataFrame, mean_documents: int = 500) -> DataFrame:
+    """``(doc_id, slice, term)``: the distinct terms of each document, or of each slice of a very long one.
+
+    A slice is as long as ``mean_documents`` average documents, so there are at most
+    1 / ``mean_documents`` more slices than documents, and no document is left to one task.
+    Lines are dealt by slice before they are cut into terms, so terms are not shuffled.
+    """
+    extent = docs.groupBy("doc_id").agg(F.max("line_pos").alias("extent")).agg(F.avg(F.coalesce("extent", F.lit(0))).alias("mean_extent"))
+    slice_ = F.floor(F.coalesce("line_pos", F.lit(0)) / ((F.col("mean_extent") + 1) * mean_documents))
+    dealt = docs.crossJoin(F.broadcast(extent)).select("doc_id", slice_.alias("slice"), "line").repartition("doc_id", "slice")
+    tokens = dealt.select("doc_id", "slice", F.explode(raw_tokens("line")).alias("token"))
+    return tokens.select("doc_id", "slice", term_of("token").alias("term")).distinct()
+
+
 def doc_word_count(docs: DataFrame) -> DataFrame:
     """``(term, doc_id, n)``: occurrences of each term in each document."""
     return terms(docs).groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("n"))

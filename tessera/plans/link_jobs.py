@@ -109,29 +109,31 @@ def pagerank_step_job(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank_step(graph.extract_links(pages), graph.page_count(pages))
 
 
-def run_pagerank(spark: SparkSession, pages: DataFrame, out: str, iterations: int = graph.ITERATIONS) -> DataFrame:
-    """Rank with resumable rounds under ``out/rounds`` and write the ranked list.
+def run_pagerank(spark: SparkSession, pages: DataFrame, out: str, iterations: int = graph.ITERATIONS, listed: bool = True) -> DataFrame:
+    """Rank with resumable rounds under ``out/rounds`` and write the ranked list, if it is to be ``listed``.
 
     ``pages`` should be a stored table, as it is read for the links and for N.
     """
     links = graph.extract_links(pages)
     ranks = graph.pagerank(links, graph.page_count(pages), f"{out}/rounds", iterations)
     listing = f"{out}/ranked/rounds_{iterations}"
-    if committed_attempt(spark, listing) is None:
+    if listed and committed_attempt(spark, listing) is None:
         graph.ranked_lines(ranks).write.text(new_attempt(listing))
     return ranks
 
 
 def pagerank_job(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 iterations: int = graph.ITERATIONS) -> DataFrame:
+                 iterations: int = graph.ITERATIONS, listed: bool = True) -> DataFrame:
     """Ten rounds of PageRank over the dump; malformed lines are quarantined.
 
-    A rerun with the same ``out_dir`` resumes after the last finished round.  The
-    listing lies under ``ranked/rounds_<n>``, one folder per number of rounds.
+    A rerun with the same ``out_dir`` resumes after the last finished round, and is
+    refused if the dump's lines have changed.  The listing lies under
+    ``ranked/rounds_<n>``; ``listed`` leaves it out for runs that others will finish.
     """
     out = out_dir or output_path(spark, "pagerank")
-    bind_output(spark, out, folder)
-    ranks = run_pagerank(spark, stored_pages(load_lines(spark, folder), out), out, iterations)
+    lines = load_lines(spark, folder)
+    bind_output(spark, out, folder, lines.select("dump_file", "line"))
+    ranks = run_pagerank(spark, stored_pages(lines, out), out, iterations, listed)
     log.info("pagerank: ranks in %s/rounds, listing in %s/ranked", out, out)
     return ranks
 
@@ -141,22 +143,24 @@ def resumed_pagerank_job(spark: SparkSession, folder: str, first_rounds: int = 3
     if not 1 <= first_rounds < graph.ITERATIONS:
         raise ValueError(f"first_rounds must lie between 1 and {graph.ITERATIONS - 1}")
     out = out_dir or output_path(spark, "pagerank-resumed")
-    pagerank_job(spark, folder, out, first_rounds)
+    pagerank_job(spark, folder, out, first_rounds, listed=False)
     return pagerank_job(spark, folder, out)
 
 
 def raw_dump_pagerank_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Rank the pages of a folder of raw dump files of any size; malformed lines are quarantined."""
     out = out_dir or output_path(spark, "dump-pagerank")
-    bind_output(spark, out, path)
     lines = read_lines(spark, path).select(doc_id_of("file_path").alias("dump_file"), F.col("part_start").alias("line_pos"), "line")
+    bind_output(spark, out, path, lines.select("dump_file", "line"))
     return run_pagerank(spark, stored_pages(lines, out), out)
 
 
 def wiki_page_search_job(spark: SparkSession, folder: str, query: str = PAGE_QUERY, out_dir: str | None = None) -> DataFrame:
     """Pages that hold a query word, with their text score and their link rank (null if the page has none)."""
     out = out_dir or output_path(spark, "page-search")
-    pages = stored_pages(load_lines(spark, folder), out)
+    lines = load_lines(spark, folder)
+    bind_output(spark, out, folder, lines.select("dump_file", "line"))
+    pages = stored_pages(lines, out)
     texts = pages.select(F.col("title").alias("doc_id"), F.col("body").alias("line"))
     scores = text.keyword_search(text.tfidf_index(texts, text.corpus_size_of_docs(texts)), query)
     ranks = run_pagerank(spark, pages, out).withColumnRenamed("node", "doc_id")

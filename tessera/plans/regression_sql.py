@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tessera.sources.numeric_csv import DECIMAL_PATTERN
+# A number has a digit, at most one point and perhaps a sign and an exponent.
+NUMBER = r"^[-+]?(\d+|\d+\.\d*|\.\d+)([eE][-+]?\d+)?$"
 
 LINE_CTES = f"""
 base AS (
@@ -21,7 +22,7 @@ widths AS (
 cls AS (
   SELECT b.file_name, b.line_no, b.line, b.fields,
          CASE WHEN b.line = '' OR w.width IS NULL OR len(b.fields) <> w.width THEN 'width'
-              WHEN NOT list_aggregate(list_transform(b.fields, lambda f: regexp_matches(f, '{DECIMAL_PATTERN}')),
+              WHEN NOT list_aggregate(list_transform(b.fields, lambda f: regexp_matches(f, '{NUMBER}')),
                                       'bool_and') THEN 'number' END AS reason
   FROM base b LEFT JOIN widths w USING (file_name)
 ),

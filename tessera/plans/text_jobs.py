@@ -36,10 +36,31 @@ def load_corpus_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The TF-IDF index of the whole corpus, N counted before anything is filtered."""
+    """The TF-IDF index of the whole corpus for searches that read a few words of it, N counted before anything is filtered."""
     return text.tfidf_index(load_corpus(spark, folder), load_corpus_size(spark, folder))
 
 
+def weighted_counts(counts: DataFrame, n_docs: DataFrame, out: str) -> DataFrame:
+    """The index of stored term counts, with the idf table stored under ``out``.
+
+    Both sides of the join are then read from storage.  Spark can split a skewed join of
+    such tables, but not one with an aggregate, so a term that most documents hold is
+    weighted by many tasks.
+    """
+    tf = text.term_frequency(counts)
+    return text.tfidf(tf, store_table(text.idf(tf, n_docs), f"{out}/idf"))
+
+
+def whole_index(corpus: DataFrame, n_docs: DataFrame, out: str) -> DataFrame:
+    """The index of every term of ``corpus``, with its counts and idf stored under ``out``."""
+    return weighted_counts(store_table(text.doc_word_count(corpus), f"{out}/counts"), n_docs, out)
+
+
+def build_whole_index(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Like :func:`build_index`, for jobs that use all terms."""
+    return whole_index(load_corpus(spark, folder), load_corpus_size(spark, folder), out)
+
+
 def read_corpus_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and their lines, empty files as one row with a null position."""
     return load_corpus(spark, folder)
@@ -89,7 +110,7 @@ def store_index(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     are drawn on (term, doc_id), so a term held by most documents is split over
     several tasks instead of landing in one.
     """
-    return store_sorted(build_index(spark, folder), f"{out_dir}/index")
+    return store_sorted(build_whole_index(spark, folder, out_dir), f"{out_dir}/index")
 
 
 def store_sorted(index: DataFrame, path: str) -> DataFrame:
@@ -138,7 +159,7 @@ def text_layout_search_job(spark: SparkSession, folder: str, query: str = LAYOUT
                            out_dir: str | None = None) -> DataFrame:
     """Write the index as ``term#####doc<TAB>tfidf`` lines and answer the query from those files alone."""
     out = out_dir or output_path(spark, "text-layout-search")
-    term_text.write_term_scores(build_index(spark, folder), f"{out}/index", "tfidf")
+    term_text.write_term_scores(build_whole_index(spark, folder, f"{out}/tables"), f"{out}/index", "tfidf")
     index, _ = term_text.read_term_scores(spark, f"{out}/index")
     return store_scores(text.keyword_search(index.withColumnRenamed("value", "tfidf"), query), out)
 
@@ -146,7 +167,7 @@ def text_layout_search_job(spark: SparkSession, folder: str, query: str = LAYOUT
 def document_keywords_job(spark: SparkSession, folder: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """The k terms that characterise each document best, stored as a table."""
     out = out_dir or output_path(spark, "document-keywords")
-    return store_table(text.document_keywords(build_index(spark, folder), k), f"{out}/keywords")
+    return store_table(text.document_keywords(build_whole_index(spark, folder, out), k), f"{out}/keywords")
 
 
 def raw_folder_index_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -158,7 +179,7 @@ def raw_folder_index_job(spark: SparkSession, path: str, out_dir: str | None = N
     visible = ~F.col("doc_id").rlike(r"\A[._]")
     names = list_files(spark, path).select(F.col("file_name").alias("doc_id")).where(visible)
     lines = read_lines(spark, path).select(doc_id_of("file_path").alias("doc_id"), "line").where(visible)
-    index = store_sorted(text.tfidf_index(lines, text.corpus_size_of_docs(names)), f"{out}/index")
+    index = store_sorted(whole_index(lines, text.corpus_size_of_docs(names), out), f"{out}/index")
     term_text.write_term_scores(index, f"{out}/text", "tfidf")
     return index
 
@@ -195,15 +216,15 @@ def batch_keyword_search_job(spark: SparkSession, folder: str, k: int = 10,
 def write_term_scores_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the index in the text layout to a fresh folder and return the written lines."""
     out = out_dir or output_path(spark, "term-scores")
-    term_text.write_term_scores(build_index(spark, folder), out, "tfidf")
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    term_text.write_term_scores(build_whole_index(spark, folder, f"{out}/tables"), f"{out}/text", "tfidf")
+    return spark.read.text(f"{out}/text").select(F.col("value").alias("line"))
 
 
 def read_term_scores_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the index as text, read it back, report rejected lines, return the rows."""
     out = out_dir or output_path(spark, "term-scores")
-    term_text.write_term_scores(build_index(spark, folder), out, "tfidf")
-    rows, rejects = term_text.read_term_scores(spark, out)
+    term_text.write_term_scores(build_whole_index(spark, folder, f"{out}/tables"), f"{out}/text", "tfidf")
+    rows, rejects = term_text.read_term_scores(spark, f"{out}/text")
     n_rejected = rejects.count()
     log.warning("read_term_scores: %d rejected lines in %s", n_rejected, out)
     return rows
@@ -228,9 +249,8 @@ def vocabulary_size_approx_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_terms_approx_job(spark: SparkSession, folder: str, share: float = 0.05) -> DataFrame:
-    """Terms held by at least ``share`` of the documents, with their document counts."""
-    tf = text.doc_word_count(load_corpus(spark, folder))
-    return sketches.frequent_terms(tf, load_corpus_size(spark, folder), share)
+    """Terms held by about ``share`` of the documents or more, with their estimated document counts."""
+    return sketches.frequent_terms(text.document_slices(load_corpus(spark, folder)), load_corpus_size(spark, folder), share)
 
 
 def documents_index(docs: DataFrame) -> DataFrame:

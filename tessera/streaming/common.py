@@ -13,13 +13,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.storage import committed, is_directory, matching, new_attempt, path_exists
+from tessera.sources.storage import committed, is_directory, new_attempt, path_exists
 from tessera.sources.tables import SCHEMAS
 
-__all__ = ["BatchStore", "BucketStore", "path_exists", "run_available", "stream_table"]
+__all__ = ["BatchStore", "MergingStore", "path_exists", "run_available", "stream_table"]
+
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -41,7 +43,7 @@ class BatchStore:
     committed attempts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _committed(self, pattern: str) -> list[str]:
@@ -72,49 +74,70 @@ class BatchStore:
         return self._load(paths)
 
 
-class BucketStore(BatchStore):
-    """Rows merged by key into buckets: ``root/batch=<id>/attempt=<uuid>/bucket=<n>``.
+class MergingStore(BatchStore):
+    """Rows kept as sorted runs that are merged now and then: ``root/run=<first>-<last>/attempt=<uuid>``.
 
-    A micro-batch writes a new version of the buckets its keys fall into and leaves
-    all others alone.  Readers take the newest version of each bucket, so what they
-    read does not grow with the number of batches.  ``merge`` combines stored and new
-    rows; ``buckets`` must stay the same for the life of a store.
+    Every micro-batch appends a run of its own rows, so it writes in proportion to
+    itself, whatever the store holds.  After each ``fan_in`` batches their runs are merged
+    into one, after ``fan_in`` squared those of all of them, and so on: a row is rewritten
+    a few times in the life of the store, and a reader opens fewer than ``fan_in`` runs of
+    each size.  ``merge`` combines rows of the same key; merged runs take the place of
+    those they cover, which stay on disk.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
-                 merge: Callable[[DataFrame], DataFrame], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], fan_in: int = 8):
         super().__init__(spark, root, schema)
-        self.merge, self.bucket = merge, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        self.merge, self.fan_in = merge, fan_in
+
+    def runs(self, last: int | None = None) -> dict[tuple[int, int], str]:
+        """Folders of the runs in use by first and last batch, up to batch ``last`` when given."""
+        found: dict[tuple[int, int], str] = {}
+        for path in self._committed("run=*/attempt=*"):
+            first, end = map(int, path.split("run=")[1].split("/")[0].split("-"))
+            if last is None or end <= last:
+                found.setdefault((first, end), path)
+        covered = lambda a, b: any(x <= a and b <= y and (x, y) != (a, b) for x, y in found)
+        return {batches: path for batches, path in sorted(found.items()) if not covered(*batches)}
 
-    def versions(self, before: int | None = None) -> dict[int, str]:
-        """Folder of the newest version of each bucket, from batches below ``before`` when given."""
-        attempts = set(self._committed("batch=*/attempt=*"))
-        found = [p for p in matching(self.spark, f"{self.root}/batch=*/attempt=*/bucket=*") if p.rsplit("/", 1)[0] in attempts]
-        newest = sorted((p for p in found if before is None or self._batch_of(p) < before), key=self._batch_of)
-        return {int(p.rsplit("=", 1)[1]): p for p in newest}
+    def has(self, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self.runs())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._load(list(self.versions(before).values()))
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        ranged = rows.select(*self.schema.names).repartitionByRange(*self.schema.names)
+        ranged.sortWithinPartitions(*self.schema.names).write.parquet(new_attempt(f"{self.root}/run={first}-{last}"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if self.has(batch_id):
-            return
-        new = df.select(*self.schema.names).persist()
-        touched = {r.bucket for r in new.select(self.bucket.alias("bucket")).distinct().collect()}
-        stored = self._load([path for n, path in self.versions(batch_id).items() if n in touched])
-        merged = self.merge(stored.unionByName(new)).withColumn("bucket", self.bucket)
-        # Ranges split a large bucket over several tasks and keep small ones in one file.
-        ranged = merged.repartitionByRange("bucket", *self.schema.names)
-        ranged.write.partitionBy("bucket").parquet(new_attempt(f"{self.root}/batch={batch_id}"))
-        new.unpersist()
+        if not self.has(batch_id):
+            self._store(df, batch_id, batch_id)
+        # A batch that ends several spans merges the longest; a stopped merge is made up for when its batch is replayed.
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        inside = {batches: path for batches, path in self.runs(batch_id).items() if batches[0] > batch_id - span}
+        if len(inside) > 1:
+            self._store(self.merge(self._load(list(inside.values()))), batch_id + 1 - span, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The merged rows of all batches, or only of those before ``before``."""
+        return self.merge(self._load(list(self.runs(None if before is None else before - 1).values())))
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process everything that has arrived, batch by batch, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process everything that has arrived, batch by batch, then stop.
+
+    State, such as the keys of rows already seen, is kept on the executors' disks and
+    in the checkpoint, so it may outgrow their memory.
+    """
+    session = stream.sparkSession
+    before = session.conf.get(STATE_PROVIDER_CONF)
+    session.conf.set(STATE_PROVIDER_CONF, ROCKSDB)  # read when the query starts
+    try:
+        query = (
+            stream.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        session.conf.set(STATE_PROVIDER_CONF, before)

@@ -3,8 +3,8 @@
 A line delivered again with the same ``file_path`` and ``line_pos`` is dropped by
 streaming deduplication, whose keys live in the checkpointed state, so it counts
 once however late it comes.  Each micro-batch of new lines is tokenised and
-counted, and its counts are added to the stored ones, of which only the buckets with
-terms of the batch are written anew.
+counted, and its counts are stored beside the earlier ones as a run of their own; readers
+add the runs up, and runs are merged now and then.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.operators.text import doc_word_count
 from tessera.session import output_path
 from tessera.sources.corpus import doc_id_of
-from tessera.streaming.common import BucketStore, run_available, stream_table
+from tessera.streaming.common import MergingStore, run_available, stream_table
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
@@ -40,12 +40,12 @@ def added_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term", "doc_id").agg(F.sum("n").cast(T.LongType()).alias("n"))
 
 
-def count_store(spark: SparkSession, root: str) -> BucketStore:
-    """Current ``(term, doc_id, n)``, in buckets of terms."""
-    return BucketStore(spark, root, COUNT_SCHEMA, "term", added_up)
+def count_store(spark: SparkSession, root: str) -> MergingStore:
+    """Current ``(term, doc_id, n)``, as sorted runs of counts that add up."""
+    return MergingStore(spark, root, COUNT_SCHEMA, added_up)
 
 
-def run_doc_word_count(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> BucketStore:
+def run_doc_word_count(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> MergingStore:
     counts = count_store(spark, f"{state_dir}/counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

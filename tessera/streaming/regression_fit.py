@@ -24,12 +24,6 @@ TALLY_SCHEMA = T.StructType([
     T.StructField("nf", T.IntegerType()),
     T.StructField("n", T.LongType()),
 ])
-FACTOR_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("p", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("factor", T.ArrayType(T.DoubleType())),
-])
 REJECT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -54,7 +48,7 @@ def file_widths(tallies: BatchStore) -> DataFrame:
 def run_regression_fit(spark: SparkSession, folder: str, state_dir: str,
                        max_files: int | None = None) -> tuple[BatchStore, BatchStore, BatchStore]:
     tallies = BatchStore(spark, f"{state_dir}/tallies", TALLY_SCHEMA)
-    factors = BatchStore(spark, f"{state_dir}/factors", FACTOR_SCHEMA)
+    factors = BatchStore(spark, f"{state_dir}/factors", regression.FACTOR_SCHEMA)
     rejects = BatchStore(spark, f"{state_dir}/quarantine", REJECT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

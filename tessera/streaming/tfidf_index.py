@@ -1,8 +1,7 @@
 """A stored TF-IDF index kept consistent with a corpus whose files and lines arrive over time.
 
 Listing rows and lines are read as one deduplicated stream.  What is stored are the
-term counts and the document paths, both in buckets, of which a micro-batch writes
-only those it touches.  Every new document changes N, and so possibly the weight of
+term counts and the document paths, both as runs, to which a micro-batch adds its own.  Every new document changes N, and so possibly the weight of
 every term; weights are therefore applied when the index is read, from the stored
 counts and without reading any text again.
 """
@@ -13,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators import text
-from tessera.session import output_path
-from tessera.streaming.common import BucketStore, run_available, stream_table
+from tessera.plans.common import store_table
+from tessera.plans.text_jobs import weighted_counts
+from tessera.session import output_path, scratch_path
+from tessera.streaming.common import MergingStore, run_available, stream_table
 from tessera.streaming.doc_word_count import batch_counts, count_store
 
 PATH_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
@@ -32,7 +32,7 @@ def corpus_stream(spark: SparkSession, folder: str, max_files: int | None = None
 def run_tfidf_index(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     """Fold in what has arrived and return the current index ``(term, doc_id, tfidf)``."""
     counts = count_store(spark, f"{state_dir}/counts")
-    paths = BucketStore(spark, f"{state_dir}/paths", PATH_SCHEMA, "file_path", DataFrame.distinct)
+    paths = MergingStore(spark, f"{state_dir}/paths", PATH_SCHEMA, DataFrame.distinct)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
@@ -41,9 +41,9 @@ def run_tfidf_index(spark: SparkSession, folder: str, state_dir: str, max_files:
         rows.unpersist()
 
     run_available(corpus_stream(spark, folder, max_files), f"{state_dir}/checkpoint", handle)
-    tf = text.term_frequency(counts.read())
     n_docs = paths.read().agg(F.count(F.lit(1)).alias("n_docs"))
-    return text.tfidf(tf, text.idf(tf, n_docs))
+    out = scratch_path(spark, "stream-index")
+    return weighted_counts(store_table(counts.read(), f"{out}/counts"), n_docs, out)
 
 
 def streaming_tfidf_index_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:

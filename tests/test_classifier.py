@@ -171,3 +171,17 @@ def test_empty_fields_and_odd_line_ends(spark):
         0: ("", "LAW, TAX", 150000.0, "CA", "C-1"), 1: ("DENIED", "LAW, TAX", 1.5, "CA", ""), 5: ("DENIED", "LAW, TAX", 7.0, "CA", "C-6\r"),
     }
     assert {r.line_no: r.reason for r in rejects.collect()} == {2: "wage", 3: "wage", 4: "wage"}
+
+
+def test_dictionary_is_numbered_over_many_ranges(spark):
+    values = [f"{i * 7919 % 5000:x}" for i in range(5000)] + ["É", " a", "NA", "NA"]
+    records = spark.createDataFrame([(v, v[:1]) for v in values], "occupation string, state string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = features.category_index(records).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    for feature, known in (("occupation", set(values)), ("state", {v[:1] for v in values})):
+        want = {v: i for i, v in enumerate(sorted(known, key=str.encode))}
+        assert {r.value: r.idx for r in found if r.feature == feature} == want

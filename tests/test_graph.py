@@ -26,27 +26,30 @@ def ranks_after(spark, lines, iterations, state_dir):
     return {r.node: r.rank for r in out.collect()}
 
 
-FIVE = [("1", ["3", "5"]), ("2", ["1", "3"]), ("3", ["2", "4"]), ("4", ["1", "5"]), ("5", ["3"])]
-SEVEN = [("q0", ["q2"]), ("q1", ["q1", "q2"]), ("q2", ["q0", "q2", "q3"]), ("q3", ["q3", "q4"]),
-         ("q4", ["q6"]), ("q5", ["q5", "q6"]), ("q6", ["q3", "q4", "q6"])]
+# Two pages that mirror each other (a tie), a self-link, a page without links and one without pages.
+MIRRORED = [("hub", ["left", "right", "hub"]), ("left", ["hub", "sea"]), ("right", ["hub", "sea"]), ("quiet", [])]
+CHAIN = [(f"c{i}", [f"c{j}" for j in range(i + 1, 6)] or ["c0", "c0", "c3"]) for i in range(6)]
 EDGES = [("A", ["B", "B", "Red|x"]), ("B", ["A", "B", "C"]), ("C", []), ("D", []), ("E", ["F"])]
 
 
-def test_five_pages(spark, scratch):
-    lines = dump(spark, FIVE)
-    one = ranks_after(spark, lines, 1, f"{scratch}/one")
-    assert one == pytest.approx({"1": 0.32, "2": 0.235, "3": 0.49, "4": 0.235, "5": 0.32}, rel=1e-12)
-    ten = ranks_after(spark, lines, 10, f"{scratch}/ten")
-    assert ten == pytest.approx({"1": 0.727160040, "2": 0.701779938, "3": 1.344301153,
-                                 "4": 0.701779938, "5": 0.737481313}, abs=5e-9)
-    assert sum(ten.values()) == pytest.approx(4.212502383, abs=1e-8)
+def plain_ranks(pages, rounds):
+    """The ranks by the rule itself, link by link."""
+    links = [(title, link, len(out)) for title, out in pages for link in out]
+    ranks = {title: 1 / len(pages) for title, _ in pages}
+    for _ in range(rounds):
+        ranks = {node: 0.15 + 0.85 * sum(ranks.get(a, 0.0) / n for a, b, n in links if b == node) for link in links for node in link[:2]}
+    return ranks
 
 
-def test_seven_pages_with_self_links(spark, scratch):
-    ten = ranks_after(spark, dump(spark, SEVEN, blank_between=False), 10, f"{scratch}/s")
-    assert ten == pytest.approx({"q0": 0.376599459, "q1": 0.260846876, "q2": 0.805456388, "q3": 1.364427868,
-                                 "q4": 1.137828409, "q5": 0.260846876, "q6": 1.612747698}, abs=5e-9)
-    assert sum(ten.values()) == pytest.approx(5.818753574, abs=1e-8)
+@pytest.mark.parametrize("pages", [MIRRORED, CHAIN, EDGES])
+@pytest.mark.parametrize("blank_between", [True, False])
+def test_ranks_follow_the_rule(spark, scratch, pages, blank_between):
+    lines = dump(spark, pages, blank_between)
+    for rounds in (1, 10):
+        ranks = ranks_after(spark, lines, rounds, f"{scratch}/{rounds}")
+        assert ranks == pytest.approx(plain_ranks(pages, rounds), rel=1e-12)
+    if pages is MIRRORED:
+        assert ranks["left"] == ranks["right"] and "quiet" not in ranks
 
 
 def test_edge_cases(spark, scratch):
@@ -58,7 +61,7 @@ def test_edge_cases(spark, scratch):
 
 
 def test_resume_after_stop(spark, scratch):
-    lines = dump(spark, SEVEN)
+    lines = dump(spark, CHAIN)
     state = f"{scratch}/resume"
     ranks_after(spark, lines, 4, state)
     resumed = ranks_after(spark, lines, 10, state)

@@ -60,6 +60,21 @@ def test_stopped_pagerank_is_finished_and_bound_to_its_input(spark, data_dir, sc
         link_jobs.pagerank_job(spark, f"{data_dir}/sf0.01", out)
 
 
+def test_changed_dump_in_the_same_folder_is_refused(spark, scratch):
+    def deliver(*links):
+        rows_ = [("d", i, f"<title>{a}</title> <text>[[{b}]]</text>") for i, (a, b) in enumerate(links)]
+        table = spark.createDataFrame(rows_, "dump_file string, line_pos long, line string")
+        table.repartition(3).write.mode("overwrite").parquet(f"{scratch}/wiki_lines.parquet")
+
+    deliver("ab", "ba", "cb")
+    ranks = rows(link_jobs.pagerank_job(spark, scratch, f"{scratch}/out", iterations=2))
+    deliver("ab", "ba", "cb")  # the same lines in other files
+    assert rows(link_jobs.pagerank_job(spark, scratch, f"{scratch}/out", iterations=2)) == ranks
+    deliver("ab", "ba", "ca")
+    with pytest.raises(ValueError, match="changed"):
+        link_jobs.pagerank_job(spark, scratch, f"{scratch}/out")
+
+
 def test_ranks_tie_relative_to_their_size(spark):
     ranks = spark.createDataFrame([("b", 5000.000000001), ("a", 5000.0), ("c", 5000.1)], "node string, rank double")
     assert [r.node for r in graph.rank_listing(ranks).collect()] == ["c", "a", "b"]
@@ -70,5 +85,6 @@ def test_ranks_in_two_runs_equal_one_run(spark, data_dir, scratch):
     want = dict(rows(link_jobs.pagerank_job(spark, folder)))
     assert dict(rows(link_jobs.resumed_pagerank_job(spark, folder, 4, f"{scratch}/two"))) == pytest.approx(want, rel=1e-12)
     assert len(storage.committed(spark, f"{scratch}/two/rounds/round_*/attempt=*")) == 10
+    assert os.listdir(f"{scratch}/two/ranked") == ["rounds_10"]
     with pytest.raises(ValueError):
         link_jobs.resumed_pagerank_job(spark, folder, 10)

@@ -102,3 +102,23 @@ def test_batch_search_cuts_to_the_best_before_scores_move(spark, data_dir):
     # Plans read upwards: above the scores come the partial cut and only then an exchange.
     above = final[:scored]
     assert above.rindex("row_number(), 10, Partial") > above.rindex("Exchange hashpartitioning")
+
+
+def test_weighting_splits_a_term_that_most_documents_hold(spark, scratch):
+    docs = spark.range(60_000).selectExpr("sha2(cast(id as string), 256) as doc_id", "0L as line_pos", "concat('the w', id % 3000) as line")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.files.maxPartitionBytes": "128k", "spark.sql.files.openCostInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        index = text_jobs.whole_index(docs, text.corpus_size_of_docs(docs), scratch)
+        assert len(index.collect()) == 120_000
+        final = index._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in final, final

@@ -13,6 +13,7 @@ from sqlcheck import rows
 from tessera.operators import graph, text
 from tessera.plans import classifier_jobs, link_jobs, regression_jobs, text_jobs
 from tessera.streaming import case_intake, doc_word_count, keyword_search, link_index, regression_fit, tfidf_index
+from tessera.streaming.common import MergingStore
 
 
 def deliver(src_folder, dst_folder, name, part, n_parts, repeat_rows=0):
@@ -58,17 +59,34 @@ def test_doc_word_count_counts_repeats_once(spark, small, scratch):
     assert rows(got) == rows(text.doc_word_count(text_jobs.load_corpus(spark, small)))
 
 
-def test_only_touched_buckets_are_written(spark, scratch):
+def test_a_batch_writes_in_proportion_to_itself(spark, scratch):
     store = doc_word_count.count_store(spark, f"{scratch}/counts")
     schema = doc_word_count.COUNT_SCHEMA
-    store.write(spark.createDataFrame([(f"t{i}", "d", 1) for i in range(500)], schema), 0)
-    first = store.versions()
-    for batch in (1, 2, 2):  # a replayed batch adds nothing
-        store.write(spark.createDataFrame([("t7", "d", 1), ("t7", "e", 1)], schema), batch)
-    now = store.versions()
-    assert now.keys() == first.keys() and sum(now[b] != first[b] for b in now) == 1
+    spread = lambda doc, n: spark.createDataFrame([(f"t{i}", doc, 1) for i in range(n)], schema)
+
+    def written():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(store.root) for f in files if f.endswith(".parquet"))
+
+    store.write(spread("long", 60_000), 0)
+    whole = written()
+    for batch in range(1, 7):
+        store.write(spread(f"d{batch}", 300), batch)  # terms from all over the store
+        store.write(spread("other", 300), batch)  # a replayed batch adds nothing
+    assert written() < 1.3 * whole and len(store.runs()) == 7
+    store.write(spread("long", 300), 7)
+    assert list(store.runs()) == [(0, 7)]
     got = {(r.term, r.doc_id): r.n for r in store.read().collect()}
-    assert len(got) == 501 and got["t7", "d"] == 3 and got["t7", "e"] == 2 and got["t8", "d"] == 1
+    assert len(got) == 60_000 + 6 * 300 and got["t7", "long"] == 2 and got["t300", "long"] == 1 and got["t7", "d6"] == 1
+    before = {(r.term, r.doc_id) for r in store.read(before=0).collect()}
+    assert not before
+
+
+def test_runs_of_all_sizes_are_merged_once(spark, scratch):
+    store = MergingStore(spark, f"{scratch}/runs", doc_word_count.COUNT_SCHEMA, doc_word_count.added_up, fan_in=2)
+    for batch in range(11):
+        store.write(spark.createDataFrame([("t", "d", 1), (f"t{batch}", "d", 1)], store.schema), batch)
+    assert list(store.runs()) == [(0, 7), (8, 9), (10, 10)]
+    assert {r.term: r.n for r in store.read().collect()} == {"t": 11, **{f"t{i}": 1 for i in range(11)}}
 
 
 def test_tfidf_index_consistent(spark, small, scratch):

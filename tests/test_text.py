@@ -142,11 +142,31 @@ def test_sketch_estimates(spark):
 
 def test_frequent_terms(spark):
     files, lines = corpus_tables(spark, GOLDEN_COUNTS)
-    counts = text.doc_word_count(read_corpus(files, lines))
-    got = rows(sketches.frequent_terms(counts, text.corpus_size(files, lines), 0.25))
+    held = text.document_slices(read_corpus(files, lines))
+    got = rows(sketches.frequent_terms(held, text.corpus_size(files, lines), 0.25))
     assert got == [("alpha", 3), ("beta", 3), ("delta", 2), ("gamma", 2)]
 
 
+def test_frequent_terms_of_a_vocabulary_larger_than_the_summary(spark):
+    n_docs, capacity = 20_000, 2000
+    # Term k stands in every k-th document, and each document has five terms of its own: 100,000 rare ones.
+    held = spark.range(n_docs).selectExpr("id as doc_id", "explode(concat(filter(sequence(1, 40), k -> id % k = 0), transform(sequence(1, 5), k -> id * 10L + k + 1000))) as term")
+    held = held.selectExpr("doc_id", "cast(term as string) as term").repartition(16)
+    error = 3.5 * held.count() / capacity
+    found = {r.term: r.df_estimate for r in sketches.frequent_terms(held, spark.createDataFrame([(n_docs,)], "n_docs long"), 0.05, capacity).collect()}
+    true = {str(k): -(-n_docs // k) for k in range(1, 41)}
+    assert {t for t, df in true.items() if df >= 0.05 * n_docs} <= found.keys()
+    assert all(abs(n - true.get(t, 1)) <= error and true.get(t, 1) >= 0.04 * n_docs for t, n in found.items())
+
+
+def test_long_documents_are_cut_into_few_slices(spark):
+    lengths = {"long": 3000, **{f"d{i}": 2 for i in range(400)}}
+    docs = spark.createDataFrame([(d, i, f"the w{i % 7}") for d, n in lengths.items() for i in range(n)], "doc_id string, line_pos long, line string")
+    slices = text.document_slices(docs, mean_documents=50)
+    assert 1 < slices.where("doc_id = 'long'").select("slice").distinct().count() <= 400 / 50 + 1
+    assert slices.where("term = 'the'").count() <= 401 * (1 + 1 / 50)
+
+
 QUERIES = [
     ("read_corpus", text_jobs.read_corpus_job), ("tokenize", text_jobs.tokenize_job),
     ("doc_word_count", text_jobs.doc_word_count_job), ("term_frequency", text_jobs.term_frequency_job),
