@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from tessera.llm.common import WordCodes, map_rows, read_documents, stored
 
 MAX_TOKENS = 4096
 END_ID = 1
-PIECES = "block int, nth bigint, doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PIECES = "block int, nth bigint, doc_id bigint, piece int, start bigint, length bigint"
 
 
 @dataclass(frozen=True)
@@ -106,10 +107,13 @@ def word_ids(tokenizer_file: str) -> WordCodes:
     return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"", 600_000)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
+def tokenized_pieces(
+    docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, digests: bool = False
+) -> DataFrame:
     """Token ids of each document with the end id, cut into pieces of at most ``max_tokens``.
 
-    ``ids`` holds little-endian unsigned 32-bit ids.  ``nth`` numbers the pieces of
+    ``ids`` holds little-endian unsigned 32-bit ids; with ``digests`` their CRC-32 stands
+    in ``ids_crc32`` instead, which is all that planning and checking need.  ``nth`` numbers the pieces of
     a length within ``block``, the task that made them, so the result must be
     stored before it is used.  The tokenizer drops white space, so a text's ids
     are those of its words, which are cached.
@@ -125,9 +129,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX
                 part = ids[at : at + width]
                 length = len(part) // 4
                 nth = seen[length] = seen.get(length, -1) + 1
-                yield block, nth, doc_id, piece, at // 4, length, part
+                yield block, nth, doc_id, piece, at // 4, length, zlib.crc32(part) if digests else part
 
-    return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), rows, PIECES)
+    return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), rows, f"{PIECES}, {'ids_crc32 bigint' if digests else 'ids binary'}")
 
 
 def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
@@ -159,9 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_T
     empty and gives the end id alone; repeated and null ``doc_id`` rows are packed
     like any other; further columns are ignored; no rows give no rows.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer_file, max_tokens, end_id), "pieces")
-    digests = pieces.select("block", "nth", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return place_pieces(digests, max_tokens)
+    return place_pieces(stored(tokenized_pieces(docs, tokenizer_file, max_tokens, end_id, digests=True), "pieces"), max_tokens)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
