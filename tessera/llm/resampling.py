@@ -96,9 +96,20 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 1) ->
     return keys.where(F.col("key") >= bound).withColumn("kept", F.lit(True))
 
 
+def target_documents(docs: DataFrame, good: DataFrame, limit: int = 50_000) -> DataFrame:
+    """The texts of about ``limit`` of the documents in ``good``, drawn by a hash of doc_id.
+
+    The bound lets every task hold the drawn ids, so the documents are found without a
+    shuffle; counts over this many texts change little when more are added.
+    """
+    ids = good.select("doc_id").where("doc_id is not null").distinct()
+    share = min(1.0, limit / max(1, ids.count()))
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 53)) < int(share * (1 << 53)))
+    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+
+
 def documents_like_good_ones(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn to resemble those labelled good, as many as the share of good labels."""
     docs, labels = read_documents(spark, folder), read_documents(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id").distinct()
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
-    return resample(docs, docs.join(good, "doc_id", "left_semi"), share)
+    return resample(docs, target_documents(docs, labels.where("quality = 1")), share)
