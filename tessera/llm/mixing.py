@@ -4,7 +4,8 @@ The words of a source, laid end to end, are cut into blocks.  Each source gets a
 many slots as its target needs; a pseudorandom permutation of the slots deals them
 to output shards, so each shard's source counts are a multinomial draw given the
 totals.  Slots find their block through another permutation per source and are
-joined to the documents by block number.  Permutations are computed from the index
+joined to the documents by block number; :func:`mixed_parts` lists the whole mix so,
+in the order of its shards.  Permutations are computed from the index
 alone, so reruns agree and nothing is sorted.
 """
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import BLANK, read_documents, stored, word_count
 
 BLOCK_WORDS = 128
+#: Small sources get shorter blocks, so that they have this many and come near their target too.
+LEAST_BLOCKS = 1024
 SHARD_BLOCKS = 8192
 _RUN = 65_536  # slots listed by one row
 _BUCKETS = 1024
@@ -33,7 +36,7 @@ def permuted(index: Column, size: Column, *seed: Column, rounds: int = 24) -> Co
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """Words to take from each source: ``(source, source_size)`` gains ``number`` and ``target``.
+    """Words to take from each source: ``(source, source_size)`` gains ``number``, ``target`` and ``block_words``.
 
     Sources in code point order, null last, weigh ``weights`` in turn and share
     ``share`` times all words.  No target exceeds ``most`` times its source; what is
@@ -51,7 +54,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     levels = limited.withColumn("level", (F.sum("source_size").over(everything) * share - before) / left)
     fits = F.when(F.col("level") <= F.col("limit") / F.col("weight"), F.struct(F.col("limit") / F.col("weight"), "number", "level"))
     level = F.coalesce(F.min(fits).over(everything)["level"], F.lit(float("inf")))
-    return levels.select("source", "source_size", "number", F.least("limit", level * F.col("weight")).alias("target"))
+    block_words = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.ceil(F.col("source_size") / LEAST_BLOCKS))).alias("block_words")
+    return levels.select("source", "source_size", "number", F.least("limit", level * F.col("weight")).alias("target"), block_words)
 
 
 def document_places(docs: DataFrame) -> DataFrame:
@@ -68,17 +72,17 @@ def document_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def mixed_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 1) -> DataFrame:
-    """The mix as blocks: ``(shard, slot, number, block)``, where ``number`` names the source.
+def mixed_blocks(targets: DataFrame, shard_blocks: int = SHARD_BLOCKS, seed: int = 1) -> DataFrame:
+    """The mix as blocks: ``(shard, slot, number, block, turn)``, where ``number`` names the source.
 
-    A source that is taken more than once gives every block in each full pass and a
+    A source that is taken more than once gives every block in each full turn and a
     random part of its blocks in the last.
     """
-    size, target = F.col("source_size"), F.col("target")
+    size, target, block_words = F.col("source_size"), F.col("target"), F.col("block_words")
     blocks = F.ceil(size / block_words)
-    passes = F.floor(target / size)
-    rest = F.least(blocks, F.round((target - passes * size) / block_words).cast("bigint"))
-    counted = targets.where("source_size > 0").select("number", blocks.alias("blocks"), (passes * blocks + rest).alias("slots"))
+    turns = F.floor(target / size)
+    rest = F.least(blocks, F.round((target - turns * size) / block_words).cast("bigint"))
+    counted = targets.where("source_size > 0").select("number", blocks.alias("blocks"), (turns * blocks + rest).alias("slots"))
     before = F.coalesce(F.sum("slots").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     counted = counted.withColumn("before", before).withColumn("total", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
     # List the slots in two steps, so that a large source is listed by many tasks.
@@ -93,24 +97,23 @@ def mixed_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_block
         (F.col("place") % shard_blocks).alias("slot"),
         "number",
         permuted(F.col("i") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("number")).alias("block"),
+        F.floor(F.col("i") / F.col("blocks")).alias("turn"),
     )
 
 
-def taken_parts(places: DataFrame, blocks: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``(doc_id, start, words, times)``: the parts of each document that the mix takes, ``start`` in words of the document.
+def taken_parts(places: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(shard, slot, doc_id, turn, start, words)``: what each block takes of each document, ``start`` in words of the document.
 
-    ``places`` has doc_id, number, size and start.
+    ``places`` has doc_id, number, block_words, size and start.
     """
-    end = F.col("start") + F.col("size")
-    pieces = places.where("size > 0").withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))
-    )
-    begin = F.greatest("start", F.col("block") * block_words)
-    words = F.least(end, (F.col("block") + 1) * block_words) - begin
-    times = blocks.groupBy("number", "block").agg(F.count("*").alias("times"))
-    return pieces.select("doc_id", "number", "block", (begin - F.col("start")).alias("start"), words.alias("words")).join(
-        times, ["number", "block"]
-    ).select("doc_id", "start", "words", "times")
+    start, length = F.col("start"), F.col("block_words")
+    end = start + F.col("size")
+    pieces = places.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(start / length), F.floor((end - 1) / length))))
+    begin = F.greatest("start", F.col("block") * length)
+    words = F.least(end, (F.col("block") + 1) * length) - begin
+    return pieces.select("doc_id", "number", "block", (begin - start).alias("start"), words.alias("words")).join(
+        blocks, ["number", "block"]
+    ).select("shard", "slot", "doc_id", "turn", "start", "words")
 
 
 def mix_plan(docs: DataFrame, **settings) -> tuple[DataFrame, DataFrame]:
@@ -122,32 +125,41 @@ def mix_plan(docs: DataFrame, **settings) -> tuple[DataFrame, DataFrame]:
     return named, taken_parts(named, mixed_blocks(targets))
 
 
+def mixed_parts(docs: DataFrame, **settings) -> DataFrame:
+    """The mix in its order, for writing shard by shard: ``(shard, slot, doc_id, turn, start, words)``.
+
+    Each row names the ``words`` from word ``start`` of a document that stand at a slot;
+    takes what :func:`mix_sizes` takes.
+    """
+    return mix_plan(docs, **settings)[1]
+
+
 def mix_sizes(docs: DataFrame, **settings) -> DataFrame:
-    """How many words the mix takes of each document: doc_id, size, source_size, target and taken.
+    """How much the mix takes of each document: doc_id, size, source_size, target, taken and n_shards.
 
     Takes ``doc_id``, ``source`` and ``text``; further columns are ignored.  A null
     text has no words; a null source is a source of its own, ordered last.  Rows that
     repeat a doc_id each show what is taken of all of them; a null doc_id shows 0.
     """
     named, parts = mix_plan(docs, **settings)
-    taken = parts.groupBy("doc_id").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
-    return named.select("doc_id", "size", "source_size", "target").join(taken, "doc_id", "left").fillna(0, ["taken"])
+    shards = parts.groupBy("doc_id", "shard").agg(F.sum("words").alias("words"))
+    taken = shards.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.count("*").alias("n_shards"))
+    return named.select("doc_id", "size", "source_size", "target").join(taken, "doc_id", "left").fillna(0, ["taken", "n_shards"])
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``: one row per document and pass, holding the words taken.
+    """The mixed corpus, with the columns of ``docs``: one row per document and turn, holding the words taken.
 
     Blank runs inside a part stay as they are.  Documents of which nothing is taken,
     or without a doc_id, are left out.  ``n_chars``, if there is one, is counted anew.
     """
     _, parts = mix_plan(docs, **settings)
-    passes = parts.withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-    taken = passes.groupBy("doc_id", "turn").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"))
+    taken = parts.groupBy("doc_id", "turn").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_parts"))
     # A word with the blanks behind it; a text is the sum of its words.
     words = F.split(F.regexp_replace("text", f"^{BLANK}+", ""), f"(?<={BLANK})(?={BLANK.replace('[', '[^')})")
-    cut = taken.withColumnRenamed("doc_id", "taken_id")
-    joined = docs.select("*", words.alias("_words")).join(cut, F.col("doc_id") == F.col("taken_id"))
-    pieces = F.transform("parts", lambda p: F.array_join(F.slice("_words", (p["start"] + 1).cast("int"), p["words"].cast("int")), ""))
+    cut = taken.select(F.col("doc_id").alias("_taken_id"), "_parts")
+    joined = docs.select("*", words.alias("_words")).join(cut, F.col("doc_id") == F.col("_taken_id"))
+    pieces = F.transform("_parts", lambda p: F.array_join(F.slice("_words", (p["start"] + 1).cast("int"), p["words"].cast("int")), ""))
     mixed = joined.withColumn("text", F.array_join(pieces, ""))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

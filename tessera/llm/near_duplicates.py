@@ -21,10 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bloom import BloomFilter
 from tessera.llm.common import WordCodes, map_rows, read_documents, stored, text_bytes
 from tessera.llm.components import connected_components
 
 BANDS, ROWS = 32, 8
+FILTER_BITS = 1 << 24
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -195,8 +197,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     same = same.agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("m"))
     classes = stored(same.select("digest", F.col("m.doc_id").alias("id"), F.col("m.n_shingles").alias("n"), "m.bands"), "classes")
     members = bucket_members(classes)
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), shingle_words).dropDuplicates(["id"]), "sets")
+    ids = stored(members.select("id").distinct(), "candidates")
+    # Few documents share a bucket.  A filter of fixed size finds them at the scan, so that their sets are shuffled and not all texts.
+    near = BloomFilter(ids.select(F.col("id").alias("key")), FILTER_BITS)
+    candidates = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where(near.passes(F.col("doc_id")))
+    sets = stored(shingle_sets(candidates, shingle_words).join(ids, "id", "left_semi").dropDuplicates(["id"]), "sets")
     component = linked_components(members, sets, percent)
     named = classes.select("digest", "id").join(component, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return signed.join(named, "digest", "left").select(

@@ -8,13 +8,16 @@ lose, and so on until a filter makes no mistake on the corpus.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bloom import BloomFilter
 from tessera.llm.common import read_documents, stored
 
-HASHES, BITS_PER_KEY = 4, 10
-#: Filters travel to every task, so a level may hold this many keys (125 MB) at most.
+BITS_PER_KEY = 10
+#: Listed hosts of one cascade: its filters travel to every task (at most 125 MB each).
 MAX_KEYS = 100_000_000
 
 #: (verdict, host and path): a rule covers its host, all subdomains and every path that begins with its own.
@@ -47,69 +50,50 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def _places(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(bits)) for i in range(HASHES)]
-
-
-def _filter_words(keys: DataFrame, level: int, bits: int) -> DataFrame:
-    """One row: the filter over ``key`` as an array of 64-bit words."""
-    place = keys.select(F.explode(F.array(*_places(F.col("key"), level, bits))).alias("place"))
-    word, bit = F.floor(F.col("place") / 64), (F.col("place") % 64).cast("int")
-    words = place.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
-    every = keys.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bits"))
-    full = words.union(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return full.agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("w")).select(F.col("w.bits").alias("words"))
-
-
 class BloomCascade:
     """Exact membership of keys in a list, for every key of a known universe."""
 
-    def __init__(self, universe: DataFrame, max_keys: int = MAX_KEYS):
+    def __init__(self, universe: DataFrame):
         """``universe`` has each ``key`` once, and ``listed``."""
-        self.levels: list[tuple[DataFrame, int]] = []
+        self.levels: list[BloomFilter] = []
         waiting = stored(universe.where("key is not null").select("key", "listed"), "keys")
         inside = True
         while (n := waiting.where(F.col("listed") == inside).count()) > 0:
-            if n > max_keys:
-                raise ValueError(f"a filter over {n} keys is too large for every task; join with the list instead")
-            level, bits = len(self.levels), -(-n * BITS_PER_KEY // 64) * 64
-            self.levels.append((stored(_filter_words(waiting.where(F.col("listed") == inside), level, bits), "filter"), bits))
+            level = BloomFilter(waiting.where(F.col("listed") == inside), n * BITS_PER_KEY, len(self.levels))
+            self.levels.append(level)
             # What this filter holds, and what it lets pass by mistake, go on to the next.
-            waiting = stored(waiting.where((F.col("listed") == inside) | self._passes(F.col("key"), level)), "keys")
+            waiting = stored(waiting.where((F.col("listed") == inside) | level.passes(F.col("key"))), "keys")
             inside = not inside
 
-    def _passes(self, key: Column, level: int) -> Column:
-        words, bits = self.levels[level]
-        filter_words = words.scalar()
-        found = F.lit(True)
-        for place in _places(key, level, bits):
-            word = F.element_at(filter_words, (F.floor(place / 64) + 1).cast("int"))
-            found = found & (F.getbit(word, (place % 64).cast("int")) == 1)
-        return found
-
     def contains(self, key: Column) -> Column:
         """True for listed keys of the universe: the first filter that a key fails tells its side."""
         answer = F.lit(len(self.levels) % 2 == 1)
-        for level in reversed(range(len(self.levels))):
-            answer = F.when(~self._passes(key, level), F.lit(level % 2 == 1)).otherwise(answer)
+        for i, level in reversed(list(enumerate(self.levels))):
+            answer = F.when(~level.passes(key), F.lit(i % 2 == 1)).otherwise(answer)
         return answer
 
 
-def filter_urls(pages: DataFrame, listed: Column, rules=RULES) -> DataFrame:
+def filter_urls(pages: DataFrame, listed: Column, rules=RULES, max_keys: int = MAX_KEYS) -> DataFrame:
     """Judge the ``url`` of every page: page_id, host, path, rule and verdict (allow or block).
 
     ``listed`` tells from the column ``key``, a host, whether it is on the list.  The
     longest fitting rule decides; without one, listed hosts are blocked.  A url that
     is null or has no ``://`` has an empty host and path and is allowed; repeated
-    rows get equal answers; further columns are ignored.
+    rows get equal answers; further columns are ignored.  With over ``max_keys`` listed
+    hosts, hosts are split by a hash, and each part has a cascade and a pass of its own.
     """
     host, path = host_and_path("url")
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
-    hosts = parsed.select(F.col("host").alias("key")).distinct()
-    cascade = BloomCascade(hosts.withColumn("listed", listed))
-    ruled = parsed.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = F.when(cascade.contains(F.col("host")), "block").otherwise("allow")
-    return ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", blocked).alias("verdict"))
+    hosts = stored(parsed.select(F.col("host").alias("key")).distinct().withColumn("listed", listed), "hosts")
+    parts = max(1, -(-hosts.where("listed").count() // max_keys))
+    judged = []
+    for part in range(parts):
+        inside = lambda key: (F.pmod(F.xxhash64(key), F.lit(parts)) == part) if parts > 1 else F.lit(True)
+        cascade = BloomCascade(hosts.where(inside(F.col("key"))))
+        ruled = parsed.where(inside(F.col("host"))).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+        verdict = F.coalesce("found.verdict", F.when(cascade.contains(F.col("host")), "block").otherwise("allow"))
+        judged.append(ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict")))
+    return functools.reduce(DataFrame.union, judged)
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
