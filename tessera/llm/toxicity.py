@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = 20_000, settings: Ftr
     """
     labelled = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     share = min(1.0, limit / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 53)) < int(share * (1 << 53)))
 
     def extract(values: Iterator[tuple]) -> Iterator[tuple]:
         codes = WordCodes()
@@ -92,12 +93,45 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = 20_000, settings: Ftr
 
     def fit(values: Iterator[tuple]) -> Iterator[tuple]:
         rows = sorted((doc_id, found, label) for doc_id, found, label in values)
-        yield from fit_ftrl([(np.frombuffer(found, np.int32), label) for _, found, label in rows], settings).items()
+        weights = fit_ftrl([(np.frombuffer(found, np.int32), label) for _, found, label in rows], settings)
+        yield np.array([*weights], np.int32).tobytes(), np.array([*weights.values()]).tobytes()
 
     # The drawn labels number about ``limit`` at most, so they can be sent to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     found = map_rows(rows, extract, "doc_id bigint, found binary, label int", 200)
-    return dict(map(tuple, map_rows(found.repartition(1), fit, "bucket int, weight double").collect()))
+    # One row: hundreds of thousands of weights would take much more memory as rows of their own.
+    buckets, weights = map_rows(found.repartition(1), fit, "buckets binary, weights binary").first() or (b"", b"")
+    return dict(zip(np.frombuffer(buckets, np.int32).tolist(), np.frombuffer(weights).tolist()))
+
+
+class Scorer:
+    """Scores texts with the weights of a trained model; without weights, nothing was learnt and every score is 0."""
+
+    def __init__(self, weights: dict[int, float]):
+        self.codes, self.weights = WordCodes(), np.zeros((1 << BUCKET_BITS) + 1)
+        self.weights[list(weights)] = list(weights.values())
+        self.trained = bool(weights)
+
+    def score(self, text: str | None) -> float:
+        total = self.weights[-1] + self.weights[features(text, self.codes)].sum()
+        return float(1 / (1 + np.exp(-np.clip(total, -30, 30)))) if self.trained else 0.0
+
+
+def without_toxic(docs: DataFrame, weights: dict[int, float], limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``limit``, unchanged.
+
+    Rows are scored and dropped in one pass, so no text is shuffled.  Every other column
+    may hold anything, ``doc_id`` too; a null or empty text is scored as one without
+    features, and with an empty model all rows stay.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(text.as_py()) < limit for text in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
@@ -105,11 +139,9 @@ def toxicity_scores(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(values: Iterator[tuple]) -> Iterator[tuple]:
-        codes, dense = WordCodes(), np.zeros((1 << BUCKET_BITS) + 1)
-        dense[list(shared.value)] = list(shared.value.values())
+        scorer = Scorer(shared.value)
         for doc_id, text in values:
-            total = dense[-1] + dense[features(text, codes)].sum()
-            yield doc_id, float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            yield doc_id, scorer.score(text)
 
     return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), run, "doc_id bigint, score double")
 

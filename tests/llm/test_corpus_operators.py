@@ -14,13 +14,13 @@ from tessera.llm import (
     chunk_dedup, mixing, near_duplicates, nearest, packing, quality_rules, repeated_strings, resampling, toxicity, url_filter,
 )
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n bigint, words string, length int"
+SCHEMA = "doc_id bigint, text string, lang string, source string, n bigint, words string, length int, parts string, turn int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
 def table(spark, texts, sources=("a", None, "b")):
     """Documents with further columns whose names operators use inside."""
-    rows = [(i, t, ("en", None)[i % 2], sources[i % len(sources)], 0, "x", 1) for i, t in enumerate(texts)]
+    rows = [(i, t, ("en", None)[i % 2], sources[i % len(sources)], 0, "x", 1, "y", 2) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -186,6 +186,29 @@ def test_mix_reaches_targets_and_reruns_agree(spark, texts):
     assert {r.doc_id: r.n for r in mixed} == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+def test_small_sources_come_near_their_target(spark):
+    texts = ["one two three four five", *["word " * 400] * 30]
+    rows = mixing.mix_sizes(table(spark, texts, ("small", *["large"] * 30))).collect()
+    small = next(r for r in rows if r.size == 5)
+    assert small.target > 3 and abs(small.taken - small.target) <= 0.5
+
+
+def test_shards_draw_sources_in_proportion(spark):
+    sizes = [(str(i), n, i, t, 128) for i, (n, t) in enumerate([(900_000, 1.5e6), (600_000, 5e5), (128_000, 2e5)])]
+    targets = spark.createDataFrame(sizes, "source string, source_size bigint, number int, target double, block_words int")
+    blocks = mixing.mixed_blocks(targets, shard_blocks=1000)
+    counts = collections.defaultdict(dict)
+    for r in blocks.groupBy("shard", "number").count().collect():
+        counts[r.shard][r.number] = r["count"]
+    total = sum(sum(c.values()) for c in counts.values())
+    full = [c for c in counts.values() if sum(c.values()) == 1000]
+    assert len(full) == total // 1000 and blocks.select("shard", "slot").distinct().count() == total
+    for number, target in enumerate((1.5e6, 5e5, 2e5)):
+        share = target / 2.2e6
+        drawn = [c.get(number, 0) for c in full]
+        assert all(abs(n - 1000 * share) < 5 * (1000 * share * (1 - share)) ** 0.5 for n in drawn) and len(set(drawn)) > 3
+
+
 def test_permutation(spark):
     for n in (1, 2, 7, 1000):
         rows = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(3)).alias("x")).collect()
@@ -225,6 +248,8 @@ def test_url_rules_and_cascade(spark):
     rows = url_filter.filter_urls(pages, F.col("key").contains("casino")).collect()
     assert {r.page_id: tuple(r)[1:] for r in rows} == dict(enumerate(urls.values()))
     keys = spark.range(5000).select(F.concat(F.lit("k"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
+    split = url_filter.filter_urls(pages.union(spark.createDataFrame([(i + 9, f"http://casino{i}.org/") for i in range(20)], pages.schema)), F.col("key").contains("casino"), max_keys=4)
+    assert {r.page_id: r.verdict for r in split.collect() if r.page_id < 9} == {i: v[3] for i, v in enumerate(urls.values())} and split.where("verdict = 'block'").count() == 22
     cascade = url_filter.BloomCascade(keys)
     assert len(cascade.levels) > 1
     assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
@@ -240,6 +265,15 @@ def test_toxicity_learns_held_out_documents(spark, texts):
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(300, 400))
 
 
+def test_toxic_rows_go_in_one_pass(spark, texts):
+    docs = table(spark, [*texts, "nasty nasty words"])  # made-up toxic text
+    assert sorted(toxicity.without_toxic(docs, {}).collect(), key=str) == sorted(docs.collect(), key=str)
+    assert {r.score for r in toxicity.toxicity_scores(docs, toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, label int"))).collect()} == {0.0}
+    bucket = {int(b): 9.0 for b in toxicity.features("nasty", toxicity.WordCodes())} | {1 << toxicity.BUCKET_BITS: -3.0}
+    kept = toxicity.without_toxic(docs, bucket)
+    assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == set(range(len(texts)))
+
+
 def test_resampling_prefers_the_target(spark, texts):
     good, bad = [t for t in texts if t and len(t) > 60][:30], ["zz ## qq !! " * 20 + str(i) for i in range(30)]
     docs = table(spark, good + bad + [None])
