@@ -270,6 +270,21 @@ def rank_listing(ranks: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*rank_order())).alias("position"), "node", "rank")
 
 
+def category_listing(links: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
+    """``(category, position, title, rank)``: the k highest-ranked pages that link to each category, ties by title.
+
+    A category is a link target that begins with ``Category:``, without what follows its
+    first ``|``.  A page counts once however often it links there.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    name = F.substring_index("dst", "|", 1)
+    members = links.where(name.startswith("Category:")).select(F.col("src").alias("node"), name.alias("category")).distinct()
+    position = F.row_number().over(Window.partitionBy("category").orderBy(*rank_order()))
+    best = members.join(ranks, "node").withColumn("position", position).where(F.col("position") <= k)
+    return best.select("category", "position", F.col("node").alias("title"), "rank")
+
+
 def ranked_lines(ranks: DataFrame) -> DataFrame:
     """``node<TAB>rank`` text lines in rank order, sorted by a range-partitioned sort."""
     return ranks.orderBy(*rank_order()).select(

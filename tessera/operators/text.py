@@ -227,6 +227,29 @@ def top_k(scores: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "doc_id", "score")
 
 
+def query_usage(held: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(query_text, n_requests, n_documents, unknown_words)`` of every distinct query text.
+
+    ``held`` is a stored table of the distinct ``(term, doc_id)`` pairs of the queries' words.
+    Queries with the same known words are counted once, and those with one known word
+    take its document frequency, so common single words cost nothing.
+    """
+    texts = requests.dropDuplicates(["request_id"]).where(F.col("query_text").isNotNull())
+    texts = texts.groupBy("query_text").agg(F.count(F.lit(1)).alias("n_requests"))
+    df = held.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    words = texts.select("query_text", F.explode(F.array_distinct(query_words("query_text"))).alias("term")).join(df, "term", "left")
+    known = F.sort_array(F.collect_list(F.when(F.col("df").isNotNull(), F.col("term"))))
+    unknown = F.sort_array(F.collect_list(F.when(F.col("df").isNull(), F.col("term"))))
+    queries = words.groupBy("query_text").agg(known.alias("known"), unknown.alias("unknown_words"), F.max("df").alias("df"))
+    sets = queries.where(F.size("known") > 1).select("known").distinct()
+    found = sets.select("known", F.explode("known").alias("term")).join(held, "term").select("known", "doc_id").distinct()
+    counts = found.groupBy("known").agg(F.count(F.lit(1)).alias("n"))
+    n_documents = F.coalesce("n", "df", F.lit(0)).cast(T.LongType()).alias("n_documents")
+    none = F.array().cast("array<string>")
+    return texts.join(queries, "query_text", "left").join(counts, "known", "left").select(
+        "query_text", "n_requests", n_documents, F.coalesce("unknown_words", none).alias("unknown_words"))
+
+
 def batch_search(index: DataFrame, requests: DataFrame, k: int = 10, lowercase: bool = False) -> DataFrame:
     """``(request_id, rank, doc_id, score)``: the k best documents of every request.
 

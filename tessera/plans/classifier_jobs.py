@@ -18,6 +18,7 @@ from tessera.plans.common import store_table
 from tessera.session import output_path, scratch_path
 from tessera.sources import case_csv
 from tessera.sources.tables import read_table
+from tessera.sources.text_files import read_csv_lines
 
 SAMPLE_SIZE = 40000
 
@@ -84,14 +85,14 @@ def compare_classifiers(records: DataFrame) -> DataFrame:
     )
 
 
-def _stored_records(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Parse once: accepted records stored at ``out/records``, rejects at ``out/quarantine``."""
-    classified = case_csv.classify_case_lines(load_lines(spark, folder))
+def _stored_records(lines: DataFrame, out: str, *further: str) -> DataFrame:
+    """Parse once: all lines stored at ``out/classified``, rejects at ``out/quarantine``; returns the accepted records."""
+    classified = case_csv.classify_case_lines(lines)
     # The raw line is kept only for rejected lines, the quarantine's content.
     stored = store_table(
         classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), f"{out}/classified")
     case_csv.case_rejects(stored).write.parquet(f"{out}/quarantine")
-    return case_csv.case_records(stored)
+    return case_csv.case_records(stored, *further)
 
 
 def parsed_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,29 +192,50 @@ def prediction_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
 def nb_classifier_comparison_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Both models and the majority rule on all records, stored as a table."""
     out = out_dir or output_path(spark, "classifier")
-    records = _stored_records(spark, folder, out)
+    records = _stored_records(load_lines(spark, folder), out)
     return store_table(compare_classifiers(records), f"{out}/comparison")
 
 
+def raw_export_classifier_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The comparison of :func:`nb_classifier_comparison_job` over a folder of raw export files of any size."""
+    out = out_dir or output_path(spark, "export-classifier")
+    records = _stored_records(read_csv_lines(spark, path, "source_file"), out)
+    return store_table(compare_classifiers(records), f"{out}/comparison")
+
+
+def certified_chances(records: DataFrame, decided: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` of ``records`` with p_certified and prediction, by the hand-written model of all ``decided`` records."""
+    trained = features.with_features(decided)
+    priors = bayes.class_priors(trained)
+    counts = bayes.feature_class_counts(trained, features.category_index(trained))
+    scores = bayes.handwritten_predict(records, bayes.laplace_likelihoods(counts, priors), priors, keep)
+    certified = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("log_no") - F.col("log_yes")))
+    return scores.select(*keep, certified.alias("p_certified"), "prediction")
+
+
 def pending_case_scoring_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """How likely each pending filing is to be certified, by the hand-written model of all decided ones."""
     out = out_dir or output_path(spark, "pending-cases")
-    records = _stored_records(spark, folder, out)
+    records = _stored_records(load_lines(spark, folder), out)
     pending = F.col("status").startswith("PENDING")
-    decided = features.with_features(records.where(~pending))
-    priors = bayes.class_priors(decided)
-    counts = bayes.feature_class_counts(decided, features.category_index(decided))
-    scores = bayes.handwritten_predict(
-        records.where(pending), bayes.laplace_likelihoods(counts, priors), priors, ("source_file", "line_no", "case_number"))
-    certified = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("log_no") - F.col("log_yes")))
-    return store_table(
-        scores.select("source_file", "line_no", "case_number", certified.alias("p_certified"), "prediction"), f"{out}/scores")
+    scores = certified_chances(records.where(pending), records.where(~pending), "source_file", "line_no", "case_number")
+    return store_table(scores, f"{out}/scores")
+
+
+def employer_outcomes_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Certified filings of each employer beside the number that wages, occupations and states let expect, stored as a table."""
+    out = out_dir or output_path(spark, "employers")
+    decided = _stored_records(load_lines(spark, folder), out, "employer").where(~F.col("status").startswith("PENDING"))
+    scored = certified_chances(decided, decided, "employer", "label")
+    report = scored.groupBy("employer").agg(
+        F.count(F.lit(1)).alias("n_filings"), F.sum("label").cast("bigint").alias("n_certified"), F.sum("p_certified").alias("n_expected"))
+    return store_table(report, f"{out}/report")
 
 
 def nb_comparison_on_sample_job(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE,
                                 out_dir: str | None = None) -> DataFrame:
     """The comparison on a reproducible sample of n records, everything rebuilt from the sample."""
     out = out_dir or output_path(spark, "classifier-sample")
-    records = _stored_records(spark, folder, out)
+    records = _stored_records(load_lines(spark, folder), out)
     sample = store_table(features.case_sample(records, n), f"{out}/sample")
     return store_table(compare_classifiers(sample), f"{out}/comparison")

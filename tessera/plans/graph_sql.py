@@ -115,3 +115,12 @@ n_docs AS (SELECT count(*)::BIGINT AS n_docs FROM titles),
 {query_cte(PAGE_QUERY)},
 scores AS (SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id)
 SELECT doc_id AS title, score, rank FROM scores LEFT JOIN r{ITERATIONS} ON node = doc_id"""
+
+CATEGORY_TOP_PAGES_SQL = f"""WITH {PAGE_CTES},
+{pagerank_ctes()},
+members AS (SELECT DISTINCT split_part(dst, '|', 1) AS category, src AS node FROM links WHERE starts_with(split_part(dst, '|', 1), 'Category:')),
+placed AS (
+  SELECT category, node, rank, row_number() OVER (PARTITION BY category ORDER BY {_RANK_ORDER} DESC, node) AS position
+  FROM members JOIN r{ITERATIONS} USING (node)
+)
+SELECT category, position::INT AS position, node AS title, rank FROM placed WHERE position <= 10"""

@@ -167,6 +167,15 @@ def wiki_page_search_job(spark: SparkSession, folder: str, query: str = PAGE_QUE
     return scores.join(ranks, "doc_id", "left").select(F.col("doc_id").alias("title"), "score", "rank")
 
 
+def category_top_pages_job(spark: SparkSession, folder: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The k highest-ranked pages of every category, stored as a table; malformed lines are quarantined."""
+    out = out_dir or output_path(spark, "category-pages")
+    lines = load_lines(spark, folder)
+    bind_output(spark, out, folder, lines.select("dump_file", "line"))
+    pages = stored_pages(lines, out)
+    return store_table(graph.category_listing(graph.extract_links(pages), run_pagerank(spark, pages, out), k), f"{out}/categories_{k}")
+
+
 def rank_listing_top100_job(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred best-ranked nodes."""
     return graph.rank_listing(pagerank_job(spark, folder), 100)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import sketches, text
+from tessera.operators import postings, sketches, text
 from tessera.plans.common import log, store_table
 from tessera.session import output_path
 from tessera.sources import term_text
@@ -213,6 +213,15 @@ def batch_keyword_search_job(spark: SparkSession, folder: str, k: int = 10,
     return store_table(text.batch_search(index, requests, k), f"{out}/answers")
 
 
+def search_log_report_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What users ask, how often, how many documents it finds, and which of its words no document holds, stored as a table."""
+    out = out_dir or output_path(spark, "search-log")
+    requests = read_table(spark, folder, "search_requests")
+    words = store_table(text.request_terms(requests), f"{out}/request_terms")
+    held = text.terms(load_corpus(spark, folder)).join(words, "term", "left_semi").distinct()
+    return store_table(text.query_usage(store_table(held, f"{out}/held"), requests), f"{out}/report")
+
+
 def write_term_scores_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the index in the text layout to a fresh folder and return the written lines."""
     out = out_dir or output_path(spark, "term-scores")
@@ -238,6 +247,14 @@ def search_stored_index_job(spark: SparkSession, folder: str, query: str = DEFAU
     return search_stored(spark, f"{out}/index", query)
 
 
+def blocked_search_job(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, k: int = 10,
+                       out_dir: str | None = None) -> DataFrame:
+    """Store the index in blocks, then answer with the k best documents from the blocks that can hold them."""
+    out = out_dir or output_path(spark, "blocked-index")
+    postings.store_blocks(store_table(build_whole_index(spark, folder, out), f"{out}/index"), f"{out}/blocks")
+    return postings.best_documents(spark, f"{out}/blocks", query, k)
+
+
 def search_stored(spark: SparkSession, index_path: str, query: str, lowercase: bool = False) -> DataFrame:
     """Keyword search over an index stored by :func:`store_index`; the corpus is not read."""
     return text.keyword_search(spark.read.parquet(index_path), query, lowercase)

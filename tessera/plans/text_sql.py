@@ -156,3 +156,14 @@ n_docs AS (SELECT count(DISTINCT doc_id)::BIGINT AS n_docs FROM documents),
 {index_ctes('lines')},
 {query_cte(DOCUMENTS_QUERY)}
 SELECT doc_id, sum(qtf * tfidf) AS score FROM tfidf JOIN q USING (term) GROUP BY doc_id"""
+
+SEARCH_LOG_REPORT_SQL = f"""WITH {INDEX_CTES},
+texts AS (
+  SELECT query_text, count(*)::BIGINT AS n_requests
+  FROM (SELECT DISTINCT request_id, query_text FROM search_requests WHERE query_text IS NOT NULL) GROUP BY query_text
+),
+words AS (SELECT DISTINCT query_text, w AS term FROM (SELECT query_text, unnest(string_split(query_text, ' ')) AS w FROM texts) WHERE w <> ''),
+found AS (SELECT query_text, count(DISTINCT doc_id)::BIGINT AS n FROM words JOIN counts USING (term) GROUP BY query_text),
+missing AS (SELECT query_text, list(term ORDER BY term) AS unknown FROM words WHERE term NOT IN (SELECT term FROM counts) GROUP BY query_text)
+SELECT query_text, n_requests, coalesce(n, 0) AS n_documents, coalesce(unknown, []::VARCHAR[]) AS unknown_words
+FROM texts LEFT JOIN found USING (query_text) LEFT JOIN missing USING (query_text)"""

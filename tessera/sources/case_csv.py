@@ -19,7 +19,7 @@ N_FIELDS = 10
 HEADER_PREFIX = "CASE_STATUS"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # 1-based positions of the fields the records keep.
-STATUS, OCCUPATION, WAGE, STATE, CASE_NUMBER = 1, 3, 6, 9, 10
+STATUS, EMPLOYER, OCCUPATION, WAGE, STATE, CASE_NUMBER = 1, 2, 3, 6, 9, 10
 
 RECORD_COLUMNS = ["source_file", "line_no", "case_number", "status", "occupation", "wage", "state"]
 
@@ -43,14 +43,15 @@ def classify_case_lines(lines: DataFrame) -> DataFrame:
         field(OCCUPATION).alias("occupation"),
         F.when(field(WAGE).rlike(DECIMAL_PATTERN), field(WAGE)).cast("double").alias("wage"),
         field(STATE).alias("state"),
+        field(EMPLOYER).alias("employer"),
         F.when(F.col("v").isNull(), F.lit("fields"))
         .when(~field(WAGE).rlike(DECIMAL_PATTERN), F.lit("wage")).alias("reason"),
     )
 
 
-def case_records(classified: DataFrame) -> DataFrame:
-    """Accepted lines as ``(source_file, line_no, case_number, status, occupation, wage, state)``."""
-    return classified.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+def case_records(classified: DataFrame, *further: str) -> DataFrame:
+    """Accepted lines as ``(source_file, line_no, case_number, status, occupation, wage, state)`` and ``further`` columns."""
+    return classified.where(F.col("reason").isNull()).select(*RECORD_COLUMNS, *further)
 
 
 def case_rejects(classified: DataFrame) -> DataFrame:

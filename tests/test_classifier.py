@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import collections
 import hashlib
 import math
 
@@ -185,3 +186,20 @@ def test_dictionary_is_numbered_over_many_ranges(spark):
     for feature, known in (("occupation", set(values)), ("state", {v[:1] for v in values})):
         want = {v: i for i, v in enumerate(sorted(known, key=str.encode))}
         assert {r.value: r.idx for r in found if r.feature == feature} == want
+
+
+def test_employer_outcomes_add_up(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    report = classifier_jobs.employer_outcomes_job(spark, folder, scratch).collect()
+    lines = spark.read.parquet(f"{scratch}/classified").where("reason is null and not startswith(status, 'PENDING')").collect()
+    wages = lambda w: 0 if w < 100000 else 1 if w < 180000 else 2
+    cases = [(r.employer, r.status in ("CERTIFIED", "CERTIFIED-WITHDRAWN"), ("w", wages(r.wage)), ("o", r.occupation), ("s", r.state)) for r in lines]
+    size = collections.Counter(c[1] for c in cases)
+    seen = collections.Counter((c[1], value) for c in cases for value in c[2:])
+    want = collections.defaultdict(lambda: [0, 0, 0.0])
+    for employer, label, *values in cases:
+        yes, no = (size[c] / len(cases) * math.prod((seen[c, v] + 1) / (size[c] + 2) for v in values) for c in (True, False))
+        for i, n in enumerate((1, label, yes / (yes + no))):
+            want[employer][i] += n
+    assert {r.employer: tuple(r)[1:3] for r in report} == {e: tuple(v[:2]) for e, v in want.items()}
+    assert all(r.n_expected == pytest.approx(want[r.employer][2], rel=1e-9) for r in report)

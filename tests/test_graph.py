@@ -110,7 +110,7 @@ def test_rank_listing_top_k(spark):
 
 QUERIES = ["read_wiki_dump", "parse_pages", "wiki_malformed_lines", "extract_links", "wiki_link_index",
            "inlink_counts", "missing_link_targets", "page_count", "init_ranks", "rank_contributions",
-           "pagerank_step", "pagerank", "rank_listing_top100", "wiki_page_search"]
+           "pagerank_step", "pagerank", "rank_listing_top100", "wiki_page_search", "category_top_pages"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from sqlcheck import assert_matches_sql, rows
 
-from tessera.operators import sketches, text
+from tessera.operators import postings, sketches, text
 from tessera.plans import text_jobs, text_sql
 from tessera.sources import term_text
 from tessera.sources.corpus import read_corpus
@@ -167,6 +168,19 @@ def test_long_documents_are_cut_into_few_slices(spark):
     assert slices.where("term = 'the'").count() <= 401 * (1 + 1 / 50)
 
 
+def test_blocked_search_finds_the_same_and_reads_less(spark, scratch):
+    rng = random.Random(4)
+    rows_ = [(t, f"d{d:04d}", rng.paretovariate(2.0)) for d in range(4000) for t in {"the", *rng.choices("abcdefgh", k=3)}]
+    index = spark.createDataFrame(rows_, "term string, doc_id string, tfidf double")
+    postings.store_blocks(index, scratch, size=20)
+    for query, k in (("a b", 5), ("the", 10), ("the a a", 3), ("h nothing", 1), ("nothing", 4), ("", 2), ("c", 5000)):
+        want = rows(text.top_k(text.keyword_search(index, query), k))
+        got = rows(postings.best_documents(spark, scratch, query, k))
+        assert [r[:2] for r in got] == [r[:2] for r in want] and [r[2] for r in got] == pytest.approx([r[2] for r in want])
+    every = postings.block_bounds(spark, scratch, "the a").count()
+    assert every >= 200 and postings.needed_blocks(spark, scratch, "the a", 10).count() < every / 4
+
+
 QUERIES = [
     ("read_corpus", text_jobs.read_corpus_job), ("tokenize", text_jobs.tokenize_job),
     ("doc_word_count", text_jobs.doc_word_count_job), ("term_frequency", text_jobs.term_frequency_job),
@@ -179,10 +193,11 @@ QUERIES = [
     ("read_term_scores", text_jobs.read_term_scores_job), ("search_stored_index", text_jobs.search_stored_index_job),
     ("documents_keyword_search", text_jobs.documents_keyword_search_job),
     ("text_layout_search", text_jobs.text_layout_search_job), ("document_keywords", text_jobs.document_keywords_job),
+    ("search_log_report", text_jobs.search_log_report_job), ("top_k_search", text_jobs.blocked_search_job),
 ]
 
 
-@pytest.mark.parametrize("name,job", QUERIES, ids=[q[0] for q in QUERIES])
+@pytest.mark.parametrize("name,job", QUERIES, ids=[job.__name__ for _, job in QUERIES])
 def test_matches_reference_sql(spark, data_dir, name, job):
     folder = f"{data_dir}/sf0.001"
     assert_matches_sql(job(spark, folder), folder, getattr(text_sql, f"{name.upper()}_SQL"))
