@@ -128,8 +128,9 @@ def test_short_texts_with_one_added_word_are_linked(spark):
     assert sum(r.component_id == r.doc_id - 500 for r in rows if r.doc_id >= 500) >= 495
 
 
-def test_repeated_strings_match_brute_force(spark, texts):
-    seen, expected = set(), {}
+def without_repeated_strings(texts):
+    """What is left of each text by comparing every string of 100 bytes with all before it."""
+    seen, left = set(), {}
     for i, t in enumerate(texts):
         data = (t or "").encode()
         cut = bytearray(len(data))
@@ -138,9 +139,29 @@ def test_repeated_strings_match_brute_force(spark, texts):
             if window in seen:
                 cut[p : p + 100] = b"\1" * 100
             seen.add(window)
-        expected[i] = bytes(b for b, c in zip(data, cut) if not c)
+        left[i] = bytes(b for b, c in zip(data, cut) if not c)
+    return left
+
+
+def test_repeated_strings_match_brute_force(spark, texts):
+    rows = repeated_strings.remove_repeated_strings(table(spark, texts)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == without_repeated_strings(texts)
+
+
+def test_repeated_strings_of_texts_longer_than_a_piece(spark):
+    rng = random.Random(4)
+    long = "".join(rng.choices("abcdefgh ", k=repeated_strings.PIECE + 30_000))
+    edge = repeated_strings.PIECE
+    moved = "moved" + "".join(long[i : i + 997] + "-" for i in range(0, len(long), 997))
+    texts = [long, moved, long[edge - 150 : edge + 150], long[edge - 60 : edge + 39], long[edge - 60 : edge + 40]]
     rows = repeated_strings.remove_repeated_strings(table(spark, texts)).collect()
-    assert {r.doc_id: bytes(r.kept) for r in rows} == expected
+    assert {r.doc_id: bytes(r.kept) for r in rows} == without_repeated_strings(texts)
+
+
+def test_rows_given_twice_keep_their_strings(spark):
+    docs = table(spark, ["x" + "".join(map(str, range(200))), None])
+    rows = repeated_strings.remove_repeated_strings(docs.union(docs)).collect()
+    assert sorted((r.doc_id, r.n_bytes, len(r.kept)) for r in rows) == [(0, 491, 491)] * 2 + [(1, 0, 0)] * 2
 
 
 def test_passages_go_but_first_and_short_repeats_stay(spark, texts):
