@@ -37,6 +37,8 @@ ITERATIONS = 10
 # Ranks are compared by this many decimals of their leading digit, so differences of
 # rounding tie whatever the size of the rank.
 RANK_ORDER_DECIMALS = 11
+# Links that one bucket of the stored edge table is meant for: some hundred megabytes, as a bucket is read by one task.
+LINKS_PER_BUCKET = 5_000_000
 
 
 def body_links(body: Column) -> Column:
@@ -185,6 +187,14 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path).first()["value"]
 
 
+def edge_buckets(links: DataFrame, links_per_bucket: int = LINKS_PER_BUCKET) -> int:
+    """Buckets for the edge table: as many as its links need, and no fewer than the session's shuffle partitions."""
+    conf = links.sparkSession.conf
+    needed = -(-links.count() // links_per_bucket)
+    most = int(conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(needed, int(conf.get("spark.sql.shuffle.partitions"))), most)
+
+
 def _bucketed_edges(links: DataFrame, state_dir: str, buckets: int) -> DataFrame:
     """The weighted edges as a table bucketed by ``src``, stored under ``state_dir/edges``.
 
@@ -235,8 +245,7 @@ def pagerank(links: DataFrame, n_pages: DataFrame, state_dir: str, iterations: i
         if settings["damping"] != damping or (buckets and settings["buckets"] != buckets):
             raise ValueError(f"state folder {state_dir} holds a run with other settings")
     else:
-        settings = {"damping": damping,
-                    "buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))}
+        settings = {"damping": damping, "buckets": buckets or edge_buckets(links)}
         _write_text(spark, new_attempt(f"{state_dir}/settings"), json.dumps(settings))
 
     edges = _bucketed_edges(links, state_dir, settings["buckets"])

@@ -118,3 +118,11 @@ def test_matches_reference_sql(spark, data_dir, name):
     folder = f"{data_dir}/sf0.001"
     job = getattr(link_jobs, f"{name}_job")
     assert_matches_sql(job(spark, folder), folder, getattr(graph_sql, f"{name.upper()}_SQL"))
+
+
+def test_edge_buckets_follow_the_links(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = spark.range(1000).selectExpr("cast(id as string) as src", "'x' as dst")
+    assert graph.edge_buckets(links) == least
+    assert graph.edge_buckets(links, links_per_bucket=7) == 143
+    assert graph.edge_buckets(links.limit(0)) == least
