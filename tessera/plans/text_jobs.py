@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import postings, sketches, text
+from tessera.operators import postings, related, sketches, text
 from tessera.plans.common import log, store_table
 from tessera.session import output_path
 from tessera.sources import term_text
@@ -170,6 +170,15 @@ def document_keywords_job(spark: SparkSession, folder: str, k: int = 10, out_dir
     return store_table(text.document_keywords(build_whole_index(spark, folder, out), k), f"{out}/keywords")
 
 
+def related_documents_job(spark: SparkSession, folder: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The k documents most like each document, stored as a table."""
+    out = out_dir or output_path(spark, "related-documents")
+    index = build_whole_index(spark, folder, out)
+    shared = spark.read.parquet(f"{out}/idf").where(F.col("df") > 1).select("term", F.monotonically_increasing_id().alias("term_no"))
+    vectors = related.document_vectors(index, store_table(shared, f"{out}/shared_terms"))
+    return store_table(related.related_documents(store_table(vectors, f"{out}/vectors"), k), f"{out}/related")
+
+
 def raw_folder_index_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """The TF-IDF index of a folder of text files, stored as a table and written as text lines.
 

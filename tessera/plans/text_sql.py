@@ -145,6 +145,21 @@ ranked AS (
 )
 SELECT doc_id, position::INT AS position, term, tfidf FROM ranked WHERE position <= 10"""
 
+RELATED_DOCUMENTS_SQL = f"""WITH {INDEX_CTES},
+lengths AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS length FROM tfidf GROUP BY doc_id),
+products AS (
+  SELECT a.doc_id, b.doc_id AS other_doc_id, sum(a.tfidf * b.tfidf) AS product
+  FROM tfidf a JOIN tfidf b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id
+),
+cosines AS (
+  SELECT p.doc_id, other_doc_id, least(product / (a.length * b.length), 1.0) AS similarity
+  FROM products p JOIN lengths a ON p.doc_id = a.doc_id JOIN lengths b ON p.other_doc_id = b.doc_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(similarity, 12) DESC, other_doc_id) AS position FROM cosines
+)
+SELECT doc_id, position::INT AS position, other_doc_id, similarity FROM ranked WHERE position <= 5"""
+
 SEARCH_STORED_INDEX_SQL = KEYWORD_SEARCH_SQL
 
 DOCUMENTS_KEYWORD_SEARCH_SQL = f"""WITH

@@ -193,6 +193,7 @@ QUERIES = [
     ("read_term_scores", text_jobs.read_term_scores_job), ("search_stored_index", text_jobs.search_stored_index_job),
     ("documents_keyword_search", text_jobs.documents_keyword_search_job),
     ("text_layout_search", text_jobs.text_layout_search_job), ("document_keywords", text_jobs.document_keywords_job),
+    ("related_documents", text_jobs.related_documents_job),
     ("search_log_report", text_jobs.search_log_report_job), ("top_k_search", text_jobs.blocked_search_job),
 ]
 
