@@ -111,8 +111,9 @@ def taken_parts(places: DataFrame, blocks: DataFrame) -> DataFrame:
     pieces = places.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(start / length), F.floor((end - 1) / length))))
     begin = F.greatest("start", F.col("block") * length)
     words = F.least(end, (F.col("block") + 1) * length) - begin
+    # Blocks are listed from a few targets, whose size Spark takes for theirs; they grow with the corpus and must not be broadcast.
     return pieces.select("doc_id", "number", "block", (begin - start).alias("start"), words.alias("words")).join(
-        blocks, ["number", "block"]
+        blocks.hint("merge"), ["number", "block"]
     ).select("shard", "slot", "doc_id", "turn", "start", "words")
 
 

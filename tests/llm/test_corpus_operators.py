@@ -207,6 +207,14 @@ def test_mix_reaches_targets_and_reruns_agree(spark, texts):
     assert {r.doc_id: r.n for r in mixed} == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+@pytest.mark.parametrize("mix", [mixing.mix_documents])
+def test_blocks_of_the_mix_are_never_broadcast(spark, texts, mix):
+    mixed = mix(table(spark, texts))
+    mixed.collect()
+    final = mixed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [number" in final, final
+
+
 def test_small_sources_come_near_their_target(spark):
     texts = ["one two three four five", *["word " * 400] * 30]
     rows = mixing.mix_sizes(table(spark, texts, ("small", *["large"] * 30))).collect()
