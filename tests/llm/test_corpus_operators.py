@@ -207,7 +207,7 @@ def test_mix_reaches_targets_and_reruns_agree(spark, texts):
     assert {r.doc_id: r.n for r in mixed} == {r.doc_id: r.taken for r in rows if r.taken}
 
 
-@pytest.mark.parametrize("mix", [mixing.mix_documents])
+@pytest.mark.parametrize("mix", [mixing.mix_sizes, mixing.mix_documents])
 def test_blocks_of_the_mix_are_never_broadcast(spark, texts, mix):
     mixed = mix(table(spark, texts))
     mixed.collect()
