@@ -15,7 +15,7 @@ from tessera.llm.chunk_dedup import remove_repeated_passages
 from tessera.llm.common import read_documents, stored
 from tessera.llm.mixing import mix_documents
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import in_sequence_order, pack_documents
 from tessera.llm.toxicity import train_on_labels, without_toxic
 
 
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in sequences of 4096 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Sequences of 4096 tokens: the token ids of every document piece, in the order in which they fill the sequences."""
+    return in_sequence_order(pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
 STAGES = [

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import functools
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ from tessera.llm.common import WordCodes, map_rows, read_documents, stored
 
 MAX_TOKENS = 4096
 END_ID = 1
+#: Words whose ids a worker keeps between tasks, twice as many at most.
+CACHED_WORDS = 250_000
 PIECES = "block int, nth bigint, doc_id bigint, piece int, start bigint, length bigint"
 
 
@@ -104,16 +105,15 @@ def word_ids(tokenizer_file: str) -> WordCodes:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"", 600_000)
+    return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"", CACHED_WORDS)
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, digests: bool = False
+    docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID
 ) -> DataFrame:
     """Token ids of each document with the end id, cut into pieces of at most ``max_tokens``.
 
-    ``ids`` holds little-endian unsigned 32-bit ids; with ``digests`` their CRC-32 stands
-    in ``ids_crc32`` instead, which is all that planning and checking need.  ``nth`` numbers the pieces of
+    ``ids`` holds little-endian unsigned 32-bit ids.  ``nth`` numbers the pieces of
     a length within ``block``, the task that made them, so the result must be
     stored before it is used.  The tokenizer drops white space, so a text's ids
     are those of its words, which are cached.
@@ -129,9 +129,9 @@ def tokenized_pieces(
                 part = ids[at : at + width]
                 length = len(part) // 4
                 nth = seen[length] = seen.get(length, -1) + 1
-                yield block, nth, doc_id, piece, at // 4, length, zlib.crc32(part) if digests else part
+                yield block, nth, doc_id, piece, at // 4, length, part
 
-    return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), rows, f"{PIECES}, {'ids_crc32 bigint' if digests else 'ids binary'}")
+    return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), rows, f"{PIECES}, ids binary", text=6)
 
 
 def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
@@ -147,25 +147,32 @@ def place_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     kept = [c for c in pieces.columns if c not in ("block", "nth")]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.select(*kept).schema)
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sequence, offset = places.value.find(frame["length"].to_numpy(), frame["nth"].to_numpy())
-            yield frame[kept].assign(sequence_id=sequence, offset=offset)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = places.value.find(batch["length"].to_numpy(), batch["nth"].to_numpy())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *map(pa.array, found)], [*kept, "sequence_id", "offset"])
 
-    return numbered.select(*kept, "nth").mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
+    return numbered.select(*kept, "nth").mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``) into as few sequences of ``max_tokens`` ids as the plan finds.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
-    Read the ids themselves with :func:`tokenized_pieces`.  A null text counts as
+    One row per piece: doc_id, piece, start, length, ids, sequence_id, offset, where
+    ``ids`` holds the tokens as little-endian unsigned 32-bit integers; see
+    :func:`in_sequence_order` for writing them as training data.  A null text counts as
     empty and gives the end id alone; repeated and null ``doc_id`` rows are packed
     like any other; further columns are ignored; no rows give no rows.
     """
-    return place_pieces(stored(tokenized_pieces(docs, tokenizer_file, max_tokens, end_id, digests=True), "pieces"), max_tokens)
+    return place_pieces(stored(tokenized_pieces(docs, tokenizer_file, max_tokens, end_id), "pieces"), max_tokens)
+
+
+def in_sequence_order(packed: DataFrame) -> DataFrame:
+    """Packed pieces with those of a sequence together and in order, so that their ``ids`` read one after another are the sequence."""
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(read_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(read_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

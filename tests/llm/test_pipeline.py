@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -31,4 +35,16 @@ def test_all_stages_run_on_odd_rows(spark, scratch):
     assert kept[0] - kept[1] == {62, 63}  # copies of the first clean text
     assert kept[2] == kept[1] and kept[3] <= kept[2] and kept[4] == kept[3]
     assert sum(passage in (r.text or "") for r in spark.read.parquet(f"{scratch}/documents.parquet").collect()) == 5
-    assert corpus_pipeline.run(spark, scratch).count() == left.count()
+    packed = corpus_pipeline.run(spark, scratch)
+    assert packed.count() == left.count()
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    sequences, pieces = {}, {}
+    for r in packed.collect():  # read as stored
+        sequence = sequences.setdefault(r.sequence_id, [])
+        assert len(sequence) == r.offset and len(r.ids) == 4 * r.length
+        sequence += np.frombuffer(r.ids, "<u4").tolist()
+        pieces.setdefault(r.doc_id, []).append(sequence[r.offset :])
+    assert max(map(len, sequences.values())) <= 4096
+    whole = next(i for i in sorted(pieces) if texts[i] and tokenizer.encode(texts[i], add_special_tokens=False).ids + [1] in pieces[i])
+    assert whole in kept[4]
