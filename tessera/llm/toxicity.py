@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import WordCodes, map_rows, read_documents, text_bytes
 
 BUCKET_BITS = 20
+#: Words and word beginnings whose codes a worker keeps; rarer ones are computed again.
+CACHED_WORDS = 100_000
 #: Letters are lower-cased; ASCII punctuation separates words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -87,30 +89,39 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = 20_000, settings: Ftr
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 53)) < int(share * (1 << 53)))
 
     def extract(values: Iterator[tuple]) -> Iterator[tuple]:
-        codes = WordCodes()
+        codes = WordCodes(limit=CACHED_WORDS)
         for doc_id, text, label in values:
             yield doc_id, features(text, codes).tobytes(), label
 
-    def fit(values: Iterator[tuple]) -> Iterator[tuple]:
-        rows = sorted((doc_id, found, label) for doc_id, found, label in values)
-        weights = fit_ftrl([(np.frombuffer(found, np.int32), label) for _, found, label in rows], settings)
-        yield np.array([*weights], np.int32).tobytes(), np.array([*weights.values()]).tobytes()
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            rows = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in ("doc_id", "found", "label")])
+            # Features are read where Arrow holds them, as copies of their own would stay in the worker's memory.
+            found = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["found"]]
+            weights = fit_ftrl(list(zip(found, rows["label"].to_pylist())), settings)
+            yield pa.record_batch({"buckets": [np.array([*weights], np.int32).tobytes()], "weights": [np.array([*weights.values()]).tobytes()]})
 
     # The drawn labels number about ``limit`` at most, so they can be sent to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     found = map_rows(rows, extract, "doc_id bigint, found binary, label int", 200)
     # One row: hundreds of thousands of weights would take much more memory as rows of their own.
-    buckets, weights = map_rows(found.repartition(1), fit, "buckets binary, weights binary").first() or (b"", b"")
+    buckets, weights = found.repartition(1).mapInArrow(fit, "buckets binary, weights binary").first() or (b"", b"")
     return dict(zip(np.frombuffer(buckets, np.int32).tolist(), np.frombuffer(weights).tolist()))
 
 
+def packed_weights(weights: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets and weights as arrays, which take a tenth of the memory in every worker."""
+    return np.array([*weights], np.int32), np.array([*weights.values()], float)
+
+
 class Scorer:
-    """Scores texts with the weights of a trained model; without weights, nothing was learnt and every score is 0."""
+    """Scores texts with the :func:`packed_weights` of a trained model; without weights, nothing was learnt and every score is 0."""
 
-    def __init__(self, weights: dict[int, float]):
-        self.codes, self.weights = WordCodes(), np.zeros((1 << BUCKET_BITS) + 1)
-        self.weights[list(weights)] = list(weights.values())
-        self.trained = bool(weights)
+    def __init__(self, buckets: np.ndarray, weights: np.ndarray):
+        self.codes, self.weights = WordCodes(limit=CACHED_WORDS), np.zeros((1 << BUCKET_BITS) + 1)
+        self.weights[buckets] = weights
+        self.trained = len(weights) > 0
 
     def score(self, text: str | None) -> float:
         total = self.weights[-1] + self.weights[features(text, self.codes)].sum()
@@ -124,10 +135,10 @@ def without_toxic(docs: DataFrame, weights: dict[int, float], limit: float = 0.5
     may hold anything, ``doc_id`` too; a null or empty text is scored as one without
     features, and with an empty model all rows stay.
     """
-    shared, place = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index("text")
+    shared, place = docs.sparkSession.sparkContext.broadcast(packed_weights(weights)), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
+        scorer = Scorer(*shared.value)
         for batch in batches:
             yield batch.filter(pa.array([scorer.score(text.as_py()) < limit for text in batch.column(place)], pa.bool_()))
 
@@ -136,10 +147,10 @@ def without_toxic(docs: DataFrame, weights: dict[int, float], limit: float = 0.5
 
 def toxicity_scores(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     """``(doc_id, score)`` for every row; a null or empty text gets the score of a text without features."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(packed_weights(weights))
 
     def run(values: Iterator[tuple]) -> Iterator[tuple]:
-        scorer = Scorer(shared.value)
+        scorer = Scorer(*shared.value)
         for doc_id, text in values:
             yield doc_id, scorer.score(text)
 
