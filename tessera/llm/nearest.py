@@ -31,12 +31,18 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale, np.linalg.norm(unit - small * scale[:, None], axis=1)
 
 
+def near_one(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which changes no cosine, so that squares of its components neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def exact_cosine(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(1) / (np.sqrt((vectors * vectors).sum(1)) * np.sqrt((query * query).sum()))
 
 
 def nearest_in_tile(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple[int, int, float]]:
     """(query_id, vec_id, score) of the ``k`` nearest candidates of each query in one tile."""
+    queries, vectors = near_one(queries), near_one(vectors)
     q, q_scale, q_error = quantised(queries)
     v, v_scale, v_error = quantised(vectors)
     v = v.astype(np.float32).T  # products of int8 values stay whole numbers in float32
@@ -74,7 +80,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     blocks, query_blocks = (-(-df.count() // size) or 1 for df, size in ((candidates, BLOCK), (asked, QUERY_BLOCK)))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+        # Both sides need numbers of one type, or equal ones are dealt to different tasks and never meet.
+        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
 
     left = dealt(asked, "query_block", query_blocks, "block", blocks).groupBy("query_block", "block")
     right = dealt(candidates, "block", blocks, "query_block", query_blocks).groupBy("query_block", "block")

@@ -327,3 +327,19 @@ def test_nearest_matches_brute_force(spark):
         score[q] = -2
         assert got[q] == np.lexsort((np.arange(300), -score))[:5].tolist()
     assert len(got) == 30
+
+
+@pytest.mark.parametrize("size", [1.0, 1e200, 1e-200])
+def test_nearest_finds_neighbours_in_all_blocks(spark, monkeypatch, size):
+    monkeypatch.setattr(nearest, "BLOCK", 60)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 10)
+    vectors = np.random.default_rng(6).normal(size=(400, 12))
+    df = spark.createDataFrame([(i, (v * size).tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with large tables, blocks lie in many partitions
+    try:
+        got = {(r.query_id, r["rank"]): r.vec_id for r in nearest.nearest_neighbours(df, df.where("vec_id % 10 = 0")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T - 3 * np.eye(400)
+    assert got == {(q, i): n for q in range(0, 400, 10) for i, n in enumerate(np.argsort(-near[q])[:5].tolist(), 1)}
