@@ -2,14 +2,17 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import assert_matches_sql, rows
 
 from tessera.operators import postings, sketches, text
 from tessera.plans import text_jobs, text_sql
 from tessera.sources import term_text
-from tessera.sources.corpus import read_corpus
+from tessera.sources.corpus import distinct_lines, read_corpus
 
 GOLDEN_COUNTS = {
     "d1": {"alpha": 1, "beta": 1, "gamma": 2, "delta": 4},
@@ -221,3 +224,25 @@ def test_keywords_break_ties_by_term(spark):
         ("d", 1, "z"), ("d", 2, "B"), ("d", 3, "a"), ("e", 1, "q")]
     with pytest.raises(ValueError):
         text.document_keywords(index, 0)
+
+
+def test_lines_of_a_document_stay_together_in_runs(spark):
+    lines = spark.range(6000).selectExpr("concat('c/d', id % 30) as file_path", "id div 30 as line_pos", "'some words' as line")
+    long = spark.range(9000).selectExpr("'c/long' as file_path", "id as line_pos", "'more words' as line")
+    kept = distinct_lines(lines.union(lines).union(long))
+    assert kept.count() == 15_000
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = kept.withColumn("task", F.spark_partition_id()).groupBy("file_path").agg(F.size(F.collect_set("task")).alias("n"))
+        tasks = {r.file_path: r.n for r in placed.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks.pop("c/long") > 1 and set(tasks.values()) == {1}
+
+
+def test_stored_counts_are_in_order(spark, scratch):
+    docs = spark.range(500).selectExpr("concat('d', id % 7) as doc_id", "id as line_pos", "concat('w', id % 90, ' the') as line")
+    text_jobs.whole_index(docs, text.corpus_size_of_docs(docs), scratch)
+    files = list(Path(scratch, "counts").glob("*.parquet"))
+    stored = [[(r["term"], r["doc_id"]) for r in pq.read_table(file).to_pylist()] for file in files]
+    assert sum(map(len, stored)) == 507 and all(keys == sorted(keys) for keys in stored)
