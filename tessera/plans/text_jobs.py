@@ -52,8 +52,13 @@ def weighted_counts(counts: DataFrame, n_docs: DataFrame, out: str) -> DataFrame
 
 
 def whole_index(corpus: DataFrame, n_docs: DataFrame, out: str) -> DataFrame:
-    """The index of every term of ``corpus``, with its counts and idf stored under ``out``."""
-    return weighted_counts(store_table(text.doc_word_count(corpus), f"{out}/counts"), n_docs, out)
+    """The index of every term of ``corpus``, with its counts and idf stored under ``out``.
+
+    Counts are stored in order within each task's part: neighbours share most of their
+    text, so whatever shuffles them later moves fewer bytes.
+    """
+    counts = text.doc_word_count(corpus).sortWithinPartitions("term", "doc_id")
+    return weighted_counts(store_table(counts, f"{out}/counts"), n_docs, out)
 
 
 def build_whole_index(spark: SparkSession, folder: str, out: str) -> DataFrame:
