@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sqlcheck import assert_matches_sql, rows
 
-from tessera.operators import postings, sketches, text
+from tessera.operators import postings, query_blocks, sketches, text
 from tessera.plans import text_jobs, text_sql
 from tessera.sources import term_text
 from tessera.sources.corpus import distinct_lines, read_corpus
@@ -125,6 +125,26 @@ def test_batch_search_matches_single_queries(spark):
     assert 3 not in got and 4 not in got
 
 
+def test_a_query_log_is_answered_in_blocks_without_listing_its_matches(spark, monkeypatch):
+    monkeypatch.setattr(query_blocks, "BLOCK_TERMS", 400)
+    monkeypatch.setattr(query_blocks, "GROUP_QUERIES", 40)
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(30)]
+    held = {(w, f"d{d:03d}"): rng.choice([0.5, 1.0, 1.25, 2.0]) for d in range(300) for w in rng.sample(words, 15)}
+    index = spark.createDataFrame([(*key, weight) for key, weight in held.items()], "term string, doc_id string, tfidf double")
+    queries = sorted({" ".join(rng.choices([*words, "unknown"], k=rng.randint(1, 4))) for _ in range(100)})
+    reqs = spark.createDataFrame([*enumerate(queries), (0, queries[0]), (1000, None), (1001, "")], "request_id long, query_text string")
+    got = rows(text.batch_search(index, reqs, 3, in_blocks=True))
+    assert got == rows(text.batch_search(index, reqs, 3))
+
+    asked = spark.createDataFrame([(q, q.split(" ")) for q in queries], "query_text string, words array<string>")
+    found = query_blocks.best_scores(index, asked, 3, text.ORDER_DECIMALS)
+    matches = {q: len({d for w, d in held if w in q.split(" ")}) for q in queries}
+    assert found.count() <= 3 * 12 * len(queries) < sum(matches.values()) / 4
+    usage = text.query_usage(index.select("term", "doc_id"), reqs.where("query_text <> ''")).collect()
+    assert {r.query_text: r.n_documents for r in usage} == matches
+
+
 def test_inverted_index_and_totals(spark):
     files, lines = corpus_tables(spark, GOLDEN_COUNTS)
     docs = read_corpus(files, lines)
