@@ -104,6 +104,14 @@ def test_batch_search_cuts_to_the_best_before_scores_move(spark, data_dir):
     assert above.rindex("row_number(), 10, Partial") > above.rindex("Exchange hashpartitioning")
 
 
+def test_search_log_report_counts_documents_in_blocks(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    requests = spark.createDataFrame([(1, "tha ond"), (2, "ond wes")], "request_id long, query_text string")
+    held = text.terms(text_jobs.load_corpus(spark, folder)).distinct()
+    # No row for each query and document it finds: those pairs grow with the square of the tables.
+    assert "FlatMapCoGroupsInArrow" in plan(text.query_usage(held, requests))
+
+
 def test_weighting_splits_a_term_that_most_documents_hold(spark, scratch):
     docs = spark.range(60_000).selectExpr("sha2(cast(id as string), 256) as doc_id", "0L as line_pos", "concat('the w', id % 3000) as line")
     settings = {
