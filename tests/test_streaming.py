@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from sqlcheck import rows
 
-from tessera.operators import graph, text
+from tessera.operators import graph, query_blocks, text
 from tessera.plans import classifier_jobs, link_jobs, regression_jobs, text_jobs
 from tessera.streaming import case_intake, doc_word_count, keyword_search, link_index, regression_fit, tfidf_index
 from tessera.streaming.common import MergingStore
@@ -112,6 +112,19 @@ def test_keyword_search_answers_once(spark, small, scratch):
     assert [r[3] for r in got] == pytest.approx([r[3] for r in want], rel=1e-12)
 
 
+def test_keyword_search_scores_documents_in_blocks(spark, small, scratch, monkeypatch):
+    listed, best_scores = [], query_blocks.best_scores
+
+    def counted(*args):
+        scores = best_scores(*args)
+        listed.append((scores.count(), args[1].count()))
+        return scores
+
+    monkeypatch.setattr(query_blocks, "best_scores", counted)
+    keyword_search.streaming_keyword_search_job(spark, small, f"{scratch}/state")
+    assert listed and all(found <= 10 * query_blocks.MIN_BLOCKS * asked for found, asked in listed)
+
+
 def test_link_index_current(spark, small, scratch):
     def run(feed, state):
         return link_index.streaming_link_index_job(spark, feed, state)
