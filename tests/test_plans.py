@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tessera.operators import graph, text
+from tessera.operators import graph, related, text
 from tessera.plans import classifier_jobs, link_jobs, text_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -54,6 +54,12 @@ def test_batch_search_cuts_top_k_before_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
+def test_related_documents_are_not_copied_for_each_block(spark):
+    vectors = spark.createDataFrame([("a", [1], [1.0]), ("b", [1], [1.0])], "doc_id string, terms array<bigint>, weights array<double>")
+    p = plan(related.related_documents(vectors))
+    assert "CartesianProduct" in p and "Generate" not in p, p
+
+
 def test_rank_round_shuffles_only_ranks(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
