@@ -18,6 +18,9 @@ from tessera.session import output_path
 from tessera.sources.corpus import doc_id_of
 from tessera.streaming.common import MergingStore, run_available, stream_table
 
+# Lines are taken in micro-batches of about this many bytes of files, which bounds the memory of counting them.
+BATCH_BYTES = 256 << 20
+
 COUNT_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("doc_id", T.StringType()),
@@ -27,7 +30,7 @@ COUNT_SCHEMA = T.StructType([
 
 def new_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The stream of corpus lines, each ``(file_path, line_pos)`` once."""
-    return stream_table(spark, folder, "corpus_lines", max_files).dropDuplicates(["file_path", "line_pos"])
+    return stream_table(spark, folder, "corpus_lines", max_files, BATCH_BYTES).dropDuplicates(["file_path", "line_pos"])
 
 
 def batch_counts(lines: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def added_up(counts: DataFrame) -> DataFrame:
 
 def count_store(spark: SparkSession, root: str) -> MergingStore:
     """Current ``(term, doc_id, n)``, as sorted runs of counts that add up."""
-    return MergingStore(spark, root, COUNT_SCHEMA, added_up)
+    return MergingStore(spark, root, COUNT_SCHEMA, added_up, key=["term", "doc_id"])
 
 
 def run_doc_word_count(spark: SparkSession, folder: str, state_dir: str, max_files: int | None = None) -> MergingStore:

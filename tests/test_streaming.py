@@ -8,11 +8,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import rows
 
 from tessera.operators import graph, query_blocks, text
 from tessera.plans import classifier_jobs, link_jobs, regression_jobs, text_jobs
-from tessera.streaming import case_intake, doc_word_count, keyword_search, link_index, regression_fit, tfidf_index
+from tessera.streaming import case_intake, common, doc_word_count, keyword_search, link_index, regression_fit, tfidf_index
 from tessera.streaming.common import MergingStore
 
 
@@ -89,6 +90,26 @@ def test_runs_of_all_sizes_are_merged_once(spark, scratch):
     assert {r.term: r.n for r in store.read().collect()} == {"t": 11, **{f"t{i}": 1 for i in range(11)}}
 
 
+def test_large_deliveries_are_counted_in_several_batches(spark, small, scratch, monkeypatch):
+    for part in range(4):
+        deliver(small, f"{scratch}/feed", "corpus_lines", part, 4)
+    monkeypatch.setattr(doc_word_count, "BATCH_BYTES", 1)
+    counts = doc_word_count.run_doc_word_count(spark, f"{scratch}/feed", f"{scratch}/state")
+    assert len(counts.runs()) == 4
+    assert rows(counts.read()) == rows(text.doc_word_count(text_jobs.load_corpus(spark, small)))
+
+
+def test_a_large_store_is_merged_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(common, "MERGED_ROWS", 500)
+    store = doc_word_count.count_store(spark, f"{scratch}/counts")
+    for batch in range(2):
+        store.write(spark.range(10_000).selectExpr("concat('t', id) AS term", "'d' AS doc_id", "1L AS n"), batch)
+    got = store.read()
+    in_task = got.groupBy(F.spark_partition_id()).count().collect()
+    assert len(in_task) == 40 and max(r["count"] for r in in_task) < 500
+    assert got.where("n = 2").count() == 10_000
+
+
 def test_tfidf_index_consistent(spark, small, scratch):
     def run(feed, state):
         return tfidf_index.streaming_tfidf_index_job(spark, feed, state)
