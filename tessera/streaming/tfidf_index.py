@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tessera.plans.common import store_table
 from tessera.plans.text_jobs import weighted_counts
 from tessera.session import output_path, scratch_path
+from tessera.streaming import doc_word_count
 from tessera.streaming.common import MergingStore, run_available, stream_table
 from tessera.streaming.doc_word_count import batch_counts, count_store
 
@@ -23,9 +24,9 @@ PATH_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
 
 def corpus_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Listing rows (with null position) and lines as one stream, each key once."""
-    files = stream_table(spark, folder, "corpus_files", max_files).select(
+    files = stream_table(spark, folder, "corpus_files", max_files, doc_word_count.BATCH_BYTES).select(
         "file_path", F.lit(None).cast(T.LongType()).alias("line_pos"), F.lit(None).cast(T.StringType()).alias("line"))
-    lines = stream_table(spark, folder, "corpus_lines", max_files).select("file_path", "line_pos", "line")
+    lines = stream_table(spark, folder, "corpus_lines", max_files, doc_word_count.BATCH_BYTES).select("file_path", "line_pos", "line")
     return files.unionByName(lines).dropDuplicates(["file_path", "line_pos"])
 
 

@@ -99,6 +99,16 @@ def test_large_deliveries_are_counted_in_several_batches(spark, small, scratch,
     assert rows(counts.read()) == rows(text.doc_word_count(text_jobs.load_corpus(spark, small)))
 
 
+def test_a_large_corpus_is_indexed_in_several_batches(spark, small, scratch, monkeypatch):
+    for part in range(4):
+        for name in ("corpus_files", "corpus_lines"):
+            deliver(small, f"{scratch}/feed", name, part, 4)
+    monkeypatch.setattr(doc_word_count, "BATCH_BYTES", 1)
+    got = tfidf_index.run_tfidf_index(spark, f"{scratch}/feed", f"{scratch}/index")
+    assert len(doc_word_count.count_store(spark, f"{scratch}/index/counts").runs()) == 4
+    assert got.count() == text_jobs.build_index(spark, small).count()
+
+
 def test_a_large_store_is_merged_by_many_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(common, "MERGED_ROWS", 500)
     store = doc_word_count.count_store(spark, f"{scratch}/counts")
