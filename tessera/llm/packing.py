@@ -12,9 +12,12 @@ planned for that length, so no piece is compared with another.
 from __future__ import annotations
 
 import functools
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,12 @@ MAX_TOKENS = 4096
 END_ID = 1
 #: Words whose ids a worker keeps between tasks, twice as many at most.
 CACHED_WORDS = 250_000
+#: Pre-tokenizer pattern that keeps letters and marks apart, as in CLIP's tokenizer, and marks that never join others in it.
+LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+#: The characters that stand for bytes in a byte-level vocabulary: bytes that print stand for themselves, the others follow from 256.
+_UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_UNSEEN)}
 PIECES = "block int, nth bigint, doc_id bigint, piece int, start bigint, length bigint"
 
 
@@ -99,13 +108,42 @@ def plan_places(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> Plac
     return Places(*(np.array(x, np.int64) for x in (zip(*sorted(runs)) if runs else [()] * 5)))
 
 
+def _letters_apart(tokenizer_file: str) -> bool:
+    """Whether a tokenizer lower-cases words, takes letters and the marks after them one by one, and looks up their bytes."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        config = json.load(f)
+    normalizers = (config["normalizer"] or {}).get("normalizers", [])
+    steps = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [n["type"] for n in normalizers] == ["NFC", "Replace", "Lowercase"] and [p["type"] for p in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": LETTERS_APART} and steps[0]["invert"] and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+    )
+
+
 @functools.cache
 def word_ids(tokenizer_file: str) -> WordCodes:
-    """Token ids of words as bytes; a Python worker keeps them from task to task."""
+    """Token ids of words as bytes; a Python worker keeps them from task to task.
+
+    Where the tokenizer allows it, a word's ids are put together from those of its lower-cased
+    letters, which its model encodes at once, and of the marks after them.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordCodes(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b"", CACHED_WORDS)
+    tokenizer, apart = Tokenizer.from_file(tokenizer_file), _letters_apart(tokenizer_file)
+    model = tokenizer.model
+
+    def ids(word: str) -> bytes:
+        letters = word.rstrip(MARKS) if apart else ""
+        lower = letters.lower()
+        # The tokenizer lower-cases a sigma at the end of a word unlike Python.
+        if lower.isalpha() and "Σ" not in letters and is_normalized("NFC", letters):
+            if lower != word:
+                return codes[lower] + codes[word[len(letters):]]
+            return array("I", [t.id for t in model.tokenize(lower.encode().decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
+
+    codes = WordCodes(ids, CACHED_WORDS)
+    return codes
 
 
 def tokenized_pieces(

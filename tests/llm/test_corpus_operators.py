@@ -343,3 +343,28 @@ def test_nearest_finds_neighbours_in_all_blocks(spark, monkeypatch, size):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = unit @ unit.T - 3 * np.eye(400)
     assert got == {(q, i): n for q in range(0, 400, 10) for i, n in enumerate(np.argsort(-near[q])[:5].tolist(), 1)}
+
+
+def test_word_ids_are_those_of_the_tokenizer_with_few_words_encoded(monkeypatch):
+    import tokenizers
+
+    real, encoded = tokenizers.Tokenizer.from_file(TOKENIZER), []
+
+    class Counting:
+        model = real.model
+        from_file = classmethod(lambda cls, path: cls())
+
+        def encode(self, word, **options):
+            encoded.append(word)
+            return real.encode(word, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    codes = packing.word_ids.__wrapped__(TOKENIZER)
+    rng = random.Random(4)
+    plain = [w + mark for w in ("Straße", "straße", "élan", "ÉLAN", "word") for mark in ("", ",", ".", "!?", ").")]
+    # Made-up words of letters that change when lower-cased or composed, digits, marks and a special token.
+    odd = ["".join(rng.choices([*"aBé'.,;#$İΣςßǅſK9\u0301\u00a0_", "<|endoftext|>"], k=rng.randint(1, 6))) for _ in range(5000)]
+    for word in [*plain, *odd]:
+        assert np.frombuffer(codes[word], "<u4").tolist() == real.encode(word, add_special_tokens=False).ids, word
+        if word is plain[-1]:
+            assert sorted(encoded) == ["!?", ").", ",", "."]
