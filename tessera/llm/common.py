@@ -42,7 +42,7 @@ class WordCodes(dict):
     the one before, so its memory does not follow the vocabulary.
     """
 
-    def __init__(self, code: Callable = xxhash.xxh3_64_intdigest, limit: int = 300_000):
+    def __init__(self, code: Callable = xxhash.xxh3_64_intdigest, limit: int = 100_000):
         super().__init__()
         self.code, self.limit, self.older = code, limit, {}
 
