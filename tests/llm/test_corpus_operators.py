@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     chunk_dedup, mixing, near_duplicates, nearest, packing, quality_rules, repeated_strings, resampling, toxicity, url_filter,
 )
+from tessera.llm.common import WordCodes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n bigint, words string, length int, parts string, turn int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -368,3 +369,11 @@ def test_word_ids_are_those_of_the_tokenizer_with_few_words_encoded(monkeypatch)
         assert np.frombuffer(codes[word], "<u4").tolist() == real.encode(word, add_special_tokens=False).ids, word
         if word is plain[-1]:
             assert sorted(encoded) == ["!?", ").", ",", "."]
+
+
+def test_word_codes_keep_a_bounded_number_of_words():
+    codes = WordCodes()
+    for i in range(350_000):
+        codes[b"%d" % i]
+    assert len(codes) + len(codes.older) <= 200_000
+    assert codes[b"7"] == WordCodes()[b"7"]
